@@ -57,7 +57,7 @@ def time_window_flags(
 
 def trailing(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     time: str,
     anchor: Column | str | dt.date,
     windows: Sequence[str | int],
@@ -70,7 +70,8 @@ def trailing(
     ``anchor`` is a date (the run date) or a per-row column (each key's own
     anchor). ``name`` may hold ``{agg_fun}`` and ``{time_window}``.
     """
-    for col_name in [key, time] + ([value] if value else []):
+    keys = [key] if isinstance(key, str) else list(key)
+    for col_name in [*keys, time] + ([value] if value else []):
         if col_name not in df.columns:
             raise ValueError(f"unknown column {col_name!r}")
     if isinstance(anchor, str) and anchor not in df.columns:
@@ -85,4 +86,4 @@ def trailing(
             outputs.append(F.count_if(inside).alias(label))
         else:
             raise ValueError("agg is 'sum' or 'count'")
-    return df.groupBy(key).agg(*outputs)
+    return df.groupBy(*keys).agg(*outputs)

@@ -1,8 +1 @@
-SELECT LoanID, max(CASE WHEN gap >= 90 THEN 1 ELSE 0 END)::INT AS label
-FROM (
-  SELECT LoanID, Date - LoanDate AS age,
-         coalesce(Date - lag(Date) OVER (PARTITION BY LoanID ORDER BY Date), 0) AS gap
-  FROM joined)
-WHERE age <= 365
-GROUP BY LoanID
-HAVING NOT bool_or(gap >= 90 AND age < 90) AND bool_or(age <= 90)
+SELECT * FROM labels

@@ -50,4 +50,17 @@ joined AS (
   SELECT r.LoanID, r.ReportAsOfEOD, r.Date, r.PrincipalRepayment, r.InterestRepayment, r.LateFeesRepayment,
          l.* EXCLUDE (LoanId)
   FROM repayments r JOIN loans l ON r.LoanID = l.LoanId
+),
+labels AS (
+  SELECT LoanID, max(CASE WHEN gap >= 90 THEN 1 ELSE 0 END)::INT AS label
+  FROM (
+    SELECT LoanID, Date - LoanDate AS age,
+           coalesce(Date - lag(Date) OVER (PARTITION BY LoanID ORDER BY Date), 0) AS gap
+    FROM joined)
+  WHERE age <= 365
+  GROUP BY LoanID
+  HAVING NOT bool_or(gap >= 90 AND age < 90) AND bool_or(age <= 90)
+),
+labelled AS (
+  SELECT l.*, b.label FROM loans l JOIN labels b ON l.LoanId = b.LoanID
 )

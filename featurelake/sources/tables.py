@@ -156,11 +156,15 @@ class Lake:
         return fs.is_complete(self.spark, self.path(name))
 
     # -- reads -------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """Rows of ``layer.table`` in this environment; an unknown name is an error."""
+    def read(self, name: str, merge_schema: bool = False) -> DataFrame:
+        """Rows of ``layer.table`` in this environment; an unknown name is an error.
+        ``merge_schema`` reconciles partitions written with different columns."""
         if not self.exists(name):
             raise KeyError(f"no table {name!r} in environment {self.env!r}")
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        reader = self.spark.read.format(self.fmt)
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        return reader.load(self.path(name))
 
     def contract_of(self, name: str) -> dict | None:
         text = fs.read_text(self.spark, f"{self.path(name)}/{CONTRACT_FILE}")
@@ -250,11 +254,33 @@ class Lake:
         key = list(contract.primary_key)
         stored = self.read(name).select(*contract.names)
         kept = stored.join(checked.select(*key), on=key, how="left_anti")
-        merged = kept.unionByName(checked)
+        self.replace(kept.unionByName(checked), name, contract)
+
+    def replace(
+        self, df: DataFrame, name: str, contract: TableContract, partitions_only: bool = False
+    ) -> None:
+        """Replace the table with ``df``, which may read the table itself.
+
+        ``df`` is written to the staging folder first and the table is then
+        rewritten from there. With ``partitions_only`` only the partitions
+        present in ``df`` are replaced (the others are left as they are).
+        """
         staged = self.path(name) + STAGED_SUFFIX
-        merged.write.format(self.fmt).mode("overwrite").save(staged)
+        df.write.format(self.fmt).mode("overwrite").save(staged)
         fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(_record(contract)))
-        self._write(self.spark.read.format(self.fmt).load(staged), name, "overwrite", contract)
+        rows = self.spark.read.format(self.fmt).load(staged)
+        if partitions_only and contract.partition_by and self.exists(name):
+            self._ensure_database(name)
+            (
+                rows.write.format(self.fmt)
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*contract.partition_by)
+                .save(self.path(name))
+            )
+            self._register(name, contract)
+        else:
+            self._write(rows, name, "overwrite", contract)
         fs.delete(self.spark, staged)
 
     def _recover(self, name: str) -> None:
