@@ -32,7 +32,7 @@ def join_events(entities: DataFrame, events: DataFrame, key: str, entity_key: st
 
 def exclude(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``keys`` (left anti join)."""
-    return df.join(keys, on=on, how="left_anti")
+    return df.join(keys, on=on, how="left_anti").select(*df.columns)
 
 
 def value_range(df: DataFrame, column: str) -> DataFrame:

@@ -219,3 +219,10 @@ def listing_time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_dates_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan export row with its date-named columns (not 'Till') cast to dates."""
     return cast_matching(loan_export(spark, data_dir), "date", contains="Date", excludes="Till")
+
+
+def repayment_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repayment export read by its path as a columnar dataset, as stored."""
+    from featurelake.sources.files import read_dataset
+
+    return read_dataset(spark, f"{data_dir}/repayment_export.parquet", "parquet")

@@ -74,19 +74,17 @@ def typed_repayments(raw: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in RAW_REPAYMENT_SCHEMA.fields]
     valid = raw.select(*cols).where(_valid_repayment(raw)).dropDuplicates(cols)
-    per_export = valid.groupBy("LoanID", "Date", "ReportAsOfEOD").agg(
-        *[F.sum(c).alias(c) for c in REPAYMENT_AMOUNTS]
-    )
+    # Keys are typed dates, so every step below is a hash aggregate.
+    per_export = valid.groupBy(
+        "LoanID",
+        strict_date("Date").alias("Date"),
+        strict_date("ReportAsOfEOD").alias("ReportAsOfEOD"),
+    ).agg(*[F.sum(c).alias(c) for c in REPAYMENT_AMOUNTS])
     latest = per_export.groupBy("LoanID", "Date").agg(
         F.max("ReportAsOfEOD").alias("ReportAsOfEOD"),
         *[F.max_by(c, "ReportAsOfEOD").alias(c) for c in REPAYMENT_AMOUNTS],
     )
-    return latest.select(
-        strict_date("ReportAsOfEOD").alias("ReportAsOfEOD"),
-        "LoanID",
-        strict_date("Date").alias("Date"),
-        *REPAYMENT_AMOUNTS,
-    )
+    return latest.select("ReportAsOfEOD", "LoanID", "Date", *REPAYMENT_AMOUNTS)
 
 
 # -- joined -----------------------------------------------------------------

@@ -253,7 +253,20 @@ class Lake:
         self._check_existing(name, contract)
         key = list(contract.primary_key)
         stored = self.read(name).select(*contract.names)
-        kept = stored.join(checked.select(*key), on=key, how="left_anti")
+        kept = stored.join(checked.select(*key), on=key, how="left_anti").select(*contract.names)
+        self.replace(kept.unionByName(checked), name, contract)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, name: str, contract: TableContract) -> None:
+        """Make the stored rows of every key in ``keys`` exactly ``rows``'s rows for
+        it: keys absent from ``rows`` lose their rows, other keys are untouched.
+        The key is ``keys``'s columns (the table's primary key or a coarser one)."""
+        key = list(keys.columns)
+        checked = validate(rows, contract)
+        if not self.exists(name):
+            self._write(checked, name, "overwrite", contract)
+            return
+        stored = self.read(name).select(*contract.names)
+        kept = stored.join(keys.distinct(), on=key, how="left_anti").select(*contract.names)
         self.replace(kept.unionByName(checked), name, contract)
 
     def replace(
