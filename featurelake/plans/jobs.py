@@ -226,3 +226,66 @@ def repayment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     from featurelake.sources.files import read_dataset
 
     return read_dataset(spark, f"{data_dir}/repayment_export.parquet", "parquet")
+
+
+# -- single-operator views of the loan data ------------------------------------
+def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows in the joined table (one aggregate, no collect)."""
+    return joined_rows(spark, data_dir, ["LoanId"]).agg(F.count("*").alias("rows"))
+
+
+def loan_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last loan date of the typed loans."""
+    from featurelake.operators.relational import value_range
+
+    return value_range(typed_loans(spark, data_dir, ["LoanId", "LoanDate"]), "LoanDate")
+
+
+def rating_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct non-null ratings of the typed loans, in order."""
+    from featurelake.operators.relational import domain
+
+    return domain(typed_loans(spark, data_dir, ["LoanId", "Rating"]), "Rating", drop_null=True, sort=True)
+
+
+def loans_with_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with at least one repayment 90 or more days after the previous one."""
+    from featurelake.operators.relational import keys_where
+
+    return keys_where(gaps_between_repayments(spark, data_dir), "LoanID", F.col("gap_days") >= 90)
+
+
+def loan_rows_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows with repayment columns dropped and identical rows collapsed:
+    one row per loan with its borrower, country and rating."""
+    from featurelake.operators.relational import collapse
+
+    rows = joined_rows(spark, data_dir, ["LoanId", "PartyId", "Country", "Rating"])
+    return collapse(
+        rows.select("LoanID", "Date", "InterestRepayment", "PartyId", "Country", "Rating"),
+        ["Date", "InterestRepayment"],
+    )
+
+
+def longest_gap_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every joined repayment with its loan's longest payment gap copied onto it."""
+    from featurelake.operators.relational import spread_max
+
+    gaps = gaps_between_repayments(spark, data_dir)
+    return spread_max(gaps.select("LoanID", "Date", "gap_days"), "LoanID", "gap_days", "longest_gap_days")
+
+
+def repayment_window_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every joined repayment flagged for the 30, 60 and 90 days up to 2021-12-31."""
+    import datetime as dt
+
+    from featurelake.operators.windows import time_window_flags
+
+    rows = joined_rows(spark, data_dir, ["LoanId"]).select("LoanID", "Date")
+    return time_window_flags(rows, "Date", dt.date(2021, 12, 31), ["30d", "60d", "90d"])
+
+
+def loans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed loans (id, date, amount) sorted by loan date, nulls first."""
+    loans = typed_loans(spark, data_dir, ["LoanId", "LoanDate", "Amount"])
+    return loans.orderBy(F.col("LoanDate").asc_nulls_first(), "LoanId")

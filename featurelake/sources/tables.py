@@ -278,6 +278,10 @@ class Lake:
         rewritten from there. With ``partitions_only`` only the partitions
         present in ``df`` are replaced (the others are left as they are).
         """
+        if not self.exists(name):
+            # Nothing stored yet, so ``df`` cannot be reading the table: write it directly.
+            self._write(df, name, "overwrite", contract)
+            return
         staged = self.path(name) + STAGED_SUFFIX
         df.write.format(self.fmt).mode("overwrite").save(staged)
         fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(_record(contract)))
