@@ -64,17 +64,21 @@ def train_forest(
     max_depth: int = 5,
     max_evals: int = 1,
 ) -> TrainedModel:
-    """Fit ``VectorAssembler`` + random forest. Tuning tries ``max_evals`` settings
-    on a seeded train/validation split and refits the best on all of ``train``."""
+    """Fit ``VectorAssembler`` + random forest. With ``max_evals`` > 1, tuning tries
+    that many depths on a seeded train/validation split and refits the best on
+    all of ``train``."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="__features", labelCol=label, seed=seed, numTrees=num_trees, maxDepth=max_depth
     )
     pipeline = Pipeline(stages=[assembler, forest])
+    data = train.withColumn(label, F.col(label).cast("double"))
+    if max_evals <= 1:
+        # A single setting leaves nothing to choose: fit it on all training rows.
+        return TrainedModel(pipeline.fit(data), list(features), label)
     grid = ParamGridBuilder()
     depths = [max_depth + 2 * i for i in range(max_evals)]
-    if max_evals > 1:
-        grid = grid.addGrid(forest.maxDepth, depths)
+    grid = grid.addGrid(forest.maxDepth, depths)
     tuner = TrainValidationSplit(
         estimator=pipeline,
         estimatorParamMaps=grid.build(),
@@ -82,7 +86,7 @@ def train_forest(
         trainRatio=0.8,
         seed=seed,
     )
-    fitted = tuner.fit(train.withColumn(label, F.col(label).cast("double")))
+    fitted = tuner.fit(data)
     return TrainedModel(fitted.bestModel, list(features), label)
 
 

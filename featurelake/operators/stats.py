@@ -1,9 +1,9 @@
 """Statistics for feature analysis: label histograms, Pearson correlations and
 correlation-based feature selection.
 
-Correlations are one aggregate over the table (co-moments per pair), so only
-a matrix of feature pairs ever reaches the driver; selection then works on
-that matrix.
+Correlations are one pass over the table (co-moments aggregated per feature
+pair), so only a matrix of feature pairs ever reaches the driver; selection
+then works on that matrix.
 """
 
 from __future__ import annotations
@@ -51,49 +51,48 @@ def _abs_corr(x: Column, y: Column) -> Column:
     return F.abs(F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
+def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(a, b, abs_corr) per pair, from one pass: every row is spread into one
+    (pair, x, y) row per pair and co-moments are aggregated per pair. Each task
+    keeps one small buffer per pair, so only pairs x tasks rows are shuffled."""
+    names = sorted({c for pair in pairs for c in pair})
+    cleaned = df.select(*[_clean(c).alias(c) for c in names])
+    spread = cleaned.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                    for a, b in pairs
+                ]
+            )
+        )
+    )
+    return spread.groupBy("a", "b").agg(_abs_corr(F.col("x"), F.col("y")).alias("abs_corr"))
+
+
 def correlation_pairs(df: DataFrame, features: Sequence[str], target: str | None = None) -> dict:
     """Absolute correlations of every feature pair (and of each feature with
-    ``target``), computed in one pass. Returns ``{(a, b): value}`` with a < b,
-    and ``{(f, target): value}`` for the target."""
-    cleaned = df.select(*[_clean(f).alias(f) for f in features], *([_clean(target).alias(target)] if target else []))
+    ``target``). Returns ``{(a, b): value}`` with a < b, and ``{(f, target): value}``;
+    only these pairs x values reach the driver."""
     pairs = [tuple(sorted(p)) for p in itertools.combinations(features, 2)]
-    exprs = [_abs_corr(F.col(a), F.col(b)).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
-    if target:
-        exprs += [_abs_corr(F.col(f), F.col(target)).alias(f"t{i}") for i, f in enumerate(features)]
-    row = cleaned.agg(*exprs).first()
-    out = {pair: row[f"p{i}"] for i, pair in enumerate(pairs)}
     if target:
-        out.update({(f, target): row[f"t{i}"] for i, f in enumerate(features)})
-    return out
+        pairs += [(f, target) for f in features]
+    return {(r["a"], r["b"]): r["abs_corr"] for r in _pair_correlations(df, pairs).collect()}
 
 
 def correlation_table(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Long table (feature_a, feature_b, abs_corr) of every pair, a < b by name."""
-    cleaned = df.select(*[_clean(f).alias(f) for f in features])
     pairs = [tuple(sorted(p)) for p in itertools.combinations(features, 2)]
-    stats = cleaned.agg(
-        F.array(
-            *[
-                F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), _abs_corr(F.col(a), F.col(b)).alias("abs_corr"))
-                for a, b in pairs
-            ]
-        ).alias("pairs")
+    return _pair_correlations(df, pairs).select(
+        F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "abs_corr"
     )
-    return stats.select(F.inline("pairs"))
 
 
 def target_correlation_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Long table (feature, abs_corr) of each feature with ``target``."""
-    cleaned = df.select(*[_clean(f).alias(f) for f in features], _clean(target).alias(target))
-    stats = cleaned.agg(
-        F.array(
-            *[
-                F.struct(F.lit(f).alias("feature"), _abs_corr(F.col(f), F.col(target)).alias("abs_corr"))
-                for f in features
-            ]
-        ).alias("rows")
+    return _pair_correlations(df, [(f, target) for f in features]).select(
+        F.col("a").alias("feature"), "abs_corr"
     )
-    return stats.select(F.inline("rows"))
 
 
 def merit(chosen: Sequence[str], target_corr: Mapping[str, float], pair_corr: Mapping[tuple, float]) -> float:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featurelake.plans import features as FT
 from featurelake.plans import jobs
+from featurelake.session import cut_lineage
 from featurelake.sources.feature_store import FeatureStore
 
 RUN_DATE = dt.date(2021, 12, 31)
@@ -77,10 +78,27 @@ def merged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- store ------------------------------------------------------------------
-def run_features(store: FeatureStore, spark: SparkSession, data_dir: str, run_date: dt.date) -> None:
+def prepared_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The joined repayments (only the columns the groups use) and the labelled
+    loans, materialised once in the shared checkpoint folder. They do not depend
+    on the run date, so several runs over the same exports can share them."""
+    joined = cut_lineage(
+        _joined(spark, data_dir).select("LoanID", "Date", "InterestRepayment", "LoanDate", "MaturityDate_Original")
+    )
+    loans = jobs.typed_loans(spark, data_dir, FT.STATIC_LOAN_COLUMNS)
+    return joined, FT.labelled_loans(loans, FT.labels(joined))
+
+
+def run_features(
+    store: FeatureStore,
+    spark: SparkSession,
+    data_dir: str,
+    run_date: dt.date,
+    inputs: tuple[DataFrame, DataFrame] | None = None,
+) -> None:
     """Compute every loan feature group for ``run_date`` and write latest and history."""
-    merged = FT.merged_features(_labelled(spark, data_dir), _joined(spark, data_dir), run_date)
-    store.write(FT.LOANS, merged)
+    joined, labelled = inputs or prepared_inputs(spark, data_dir)
+    store.write(FT.LOANS, FT.merged_features(labelled, joined, run_date))
 
 
 def feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +121,18 @@ def two_runs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_runs_store(spark: SparkSession, data_dir: str) -> FeatureStore:
     store = new_store(spark, "two-runs")
-    run_features(store, spark, data_dir, PREVIOUS_RUN_DATE)
-    run_features(store, spark, data_dir, RUN_DATE)
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, PREVIOUS_RUN_DATE, inputs)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
     return store
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 2021-12-31, then backfill 2021-11-30; returns the latest table."""
     store = new_store(spark, "backfill")
-    run_features(store, spark, data_dir, RUN_DATE)
-    run_features(store, spark, data_dir, BACKFILL_DATE)
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
+    run_features(store, spark, data_dir, BACKFILL_DATE, inputs)
     return _ordered(store.latest(FT.LOANS))
 
 

@@ -10,16 +10,22 @@ rest.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.functions.dates import strict_date, strict_timestamp
 from featurelake.operators.columns import cast_matching
+from featurelake.operators.relational import collapse, domain, keys_where, spread_max, value_range
+from featurelake.operators.windows import time_window_flags
 from featurelake.operators.gaps import early_defaulters, gap_default_label
 from featurelake.plans import etl
 from featurelake.plans import loans as L
-from featurelake.plans.schemas import DEFAULTS_CONTRACT, TOP_USERS_CONTRACT
+from featurelake.plans.schemas import DEFAULTS_CONTRACT, JOINED_CONTRACT, LOANS_CONTRACT, TOP_USERS_CONTRACT
 from featurelake.session import run_dir
+from featurelake.sources.files import read_dataset
 from featurelake.sources.tables import Lake
 
 DEFAULTS = "silver.tbl_defaults"
@@ -82,8 +88,6 @@ def raw_repayments_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_loans_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loans, latest record per loan, checked against the contract and stored."""
     lake = new_lake(spark, "typed-loans")
-    from featurelake.plans.schemas import LOANS_CONTRACT
-
     lake.overwrite(typed_loans(spark, data_dir), etl.TYPED_LOANS, LOANS_CONTRACT)
     return lake.read(etl.TYPED_LOANS)
 
@@ -98,8 +102,6 @@ def typed_repayments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loans joined to typed repayments, stored under the joined contract."""
     lake = new_lake(spark, "joined")
-    from featurelake.plans.schemas import JOINED_CONTRACT
-
     lake.overwrite(joined_rows(spark, data_dir), etl.JOINED, JOINED_CONTRACT)
     return lake.read(etl.JOINED)
 
@@ -131,8 +133,6 @@ def defaults_table(spark: SparkSession, data_dir: str, base_year: int = 2015) ->
 
 
 def _defaults_contract():
-    from dataclasses import replace
-
     return replace(DEFAULTS_CONTRACT, properties=dict(DEFAULTS_PROPERTIES))
 
 
@@ -223,8 +223,6 @@ def loan_dates_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repayment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repayment export read by its path as a columnar dataset, as stored."""
-    from featurelake.sources.files import read_dataset
-
     return read_dataset(spark, f"{data_dir}/repayment_export.parquet", "parquet")
 
 
@@ -236,30 +234,22 @@ def joined_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last loan date of the typed loans."""
-    from featurelake.operators.relational import value_range
-
     return value_range(typed_loans(spark, data_dir, ["LoanId", "LoanDate"]), "LoanDate")
 
 
 def rating_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct non-null ratings of the typed loans, in order."""
-    from featurelake.operators.relational import domain
-
     return domain(typed_loans(spark, data_dir, ["LoanId", "Rating"]), "Rating", drop_null=True, sort=True)
 
 
 def loans_with_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with at least one repayment 90 or more days after the previous one."""
-    from featurelake.operators.relational import keys_where
-
     return keys_where(gaps_between_repayments(spark, data_dir), "LoanID", F.col("gap_days") >= 90)
 
 
 def loan_rows_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows with repayment columns dropped and identical rows collapsed:
     one row per loan with its borrower, country and rating."""
-    from featurelake.operators.relational import collapse
-
     rows = joined_rows(spark, data_dir, ["LoanId", "PartyId", "Country", "Rating"])
     return collapse(
         rows.select("LoanID", "Date", "InterestRepayment", "PartyId", "Country", "Rating"),
@@ -269,18 +259,12 @@ def loan_rows_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_gap_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined repayment with its loan's longest payment gap copied onto it."""
-    from featurelake.operators.relational import spread_max
-
     gaps = gaps_between_repayments(spark, data_dir)
     return spread_max(gaps.select("LoanID", "Date", "gap_days"), "LoanID", "gap_days", "longest_gap_days")
 
 
 def repayment_window_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined repayment flagged for the 30, 60 and 90 days up to 2021-12-31."""
-    import datetime as dt
-
-    from featurelake.operators.windows import time_window_flags
-
     rows = joined_rows(spark, data_dir, ["LoanId"]).select("LoanID", "Date")
     return time_window_flags(rows, "Date", dt.date(2021, 12, 31), ["30d", "60d", "90d"])
 

@@ -7,7 +7,6 @@ reads no more than that.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -186,6 +185,3 @@ def report_domains(defaults_rows: DataFrame) -> DataFrame:
         countries.select("dimension", "value", no_ord)
     ).unionByName(ranked)
 
-
-def as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

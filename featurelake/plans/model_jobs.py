@@ -19,6 +19,7 @@ from featurelake.operators import drift, models, stats
 from featurelake.plans import feature_jobs as FJ
 from featurelake.plans import features as FT
 from featurelake.plans.schemas import MONITORING_CONTRACT
+from featurelake.session import cut_lineage
 from featurelake.sources.feature_store import FeatureStore
 from featurelake.sources.tables import TableContract
 
@@ -71,21 +72,25 @@ def selection_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- training -----------------------------------------------------------------
-def labelled_features(spark: SparkSession, data_dir: str, latest: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Labelled loans (LoanID, label) with chosen latest features, nulls as 0."""
-    spine = FT.labels(FJ._joined(spark, data_dir))
-    rows = spine.join(
-        latest.select(F.col("LoanId").alias("__fid"), *features), F.col("LoanID") == F.col("__fid"), "left"
-    )
-    return rows.select(
-        "LoanID", "label", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+def labelled_features(latest: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Labelled loans (LoanID, label) with chosen latest features, nulls as 0.
+
+    The latest table carries the gap label of every labelled loan (rows from
+    other groups only have a null label), so the label is not recomputed.
+    """
+    return latest.where(F.col("label").isNotNull()).select(
+        F.col("LoanId").alias("LoanID"),
+        F.col("label").cast("int").alias("label"),
+        *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features],
     )
 
 
-def fit_candidate(spark: SparkSession, data_dir: str, latest: DataFrame, seed: int = SEED):
-    """Select features, split by id hash, fit a forest; returns (model, holdout rows)."""
-    chosen = [f for _, f, _ in select_features(latest)]
-    rows = labelled_features(spark, data_dir, latest, chosen)
+def fit_candidate(latest: DataFrame, seed: int = SEED, chosen: Sequence[str] | None = None):
+    """Split labelled loans by id hash and fit a forest on the chosen features
+    (selected by correlation merit unless given); returns (model, holdout rows)."""
+    chosen = list(chosen) if chosen else [f for _, f, _ in select_features(latest)]
+    # The forest makes several passes over its input: cut the lineage once.
+    rows = cut_lineage(labelled_features(latest, chosen))
     holdout = models.holdout_flag("LoanID")
     model = models.train_forest(rows.where(~holdout), chosen, "label", seed=seed, max_evals=1)
     return model, rows.where(holdout)
@@ -94,7 +99,7 @@ def fit_candidate(spark: SparkSession, data_dir: str, latest: DataFrame, seed: i
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on about 80% of labelled loans (by id hash) and predict the rest."""
     store, latest = _latest(spark, data_dir, "train")
-    model, holdout = fit_candidate(spark, data_dir, latest)
+    model, holdout = fit_candidate(latest)
     models.save_model(spark, model, f"{store.lake.root}/models/candidate")
     return models.score(model, holdout, keep=["LoanID", "label"])
 
@@ -102,7 +107,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select, fit and store a candidate model; returns its holdout metrics."""
     store, latest = _latest(spark, data_dir, "training-run")
-    model, holdout = fit_candidate(spark, data_dir, latest)
+    model, holdout = fit_candidate(latest)
     models.save_model(spark, model, f"{store.lake.root}/models/candidate")
     scored = models.score(model, holdout, keep=["LoanID", "label"]).withColumnRenamed("probability", "score")
     table = models.metrics(scored)
@@ -119,7 +124,7 @@ def predictions(model: models.TrainedModel, latest: DataFrame) -> DataFrame:
 def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's prediction for every current loan."""
     store, latest = _latest(spark, data_dir, "score")
-    model, _ = fit_candidate(spark, data_dir, latest)
+    model, _ = fit_candidate(latest)
     path = f"{store.lake.root}/models/candidate"
     models.save_model(spark, model, path)
     return predictions(models.load_model(spark, path), latest)
@@ -129,7 +134,7 @@ def prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current loan with the stored production model and replace
     the predictions table (its contract is built from the id column)."""
     store, latest = _latest(spark, data_dir, "prediction-run")
-    model, _ = fit_candidate(spark, data_dir, latest)
+    model, _ = fit_candidate(latest)
     path = f"{store.lake.root}/models/production"
     models.save_model(spark, model, path)
     production = models.load_model(spark, path)
@@ -144,10 +149,10 @@ def prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation(spark: SparkSession, data_dir: str, latest: DataFrame, with_champion: bool = True) -> DataFrame:
     """Candidate against production on the holdout, paired by LoanID."""
-    candidate, holdout = fit_candidate(spark, data_dir, latest, seed=SEED)
+    candidate, holdout = fit_candidate(latest, seed=SEED)
     scored = models.score(candidate, holdout, keep=["LoanID", "label"]).withColumnRenamed("prediction", "challenger")
     if with_champion:
-        production, _ = fit_candidate(spark, data_dir, latest, seed=PRODUCTION_SEED)
+        production, _ = fit_candidate(latest, seed=PRODUCTION_SEED, chosen=candidate.features)
         champion = models.score(production, holdout, keep=["LoanID"]).select(
             "LoanID", F.col("prediction").alias("champion")
         )

@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,35 +95,52 @@ def check_schema(df: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def check_rows(df: DataFrame, contract: TableContract) -> None:
-    """Check nulls in non-null fields and null or duplicate keys, by aggregates only."""
+    """Check nulls in non-null fields and null or duplicate keys in one job.
+
+    Rows are counted per key (Spark combines the counts map-side, so a hot key
+    costs little), then the per-key counts are reduced to a handful of numbers.
+    """
     non_null = [f.name for f in contract.schema.fields if not f.nullable]
     key = list(contract.primary_key)
-    checks: list[Column] = [
-        F.count_if(F.col(name).isNull()).alias(f"null_{i}") for i, name in enumerate(non_null)
-    ]
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{i}") for i, name in enumerate(non_null)]
     if key:
+        per_key = df.groupBy(*key).agg(F.count("*").alias("__n"), *nulls)
         any_null = F.lit(False)
         for name in key:
             any_null = any_null | F.col(name).isNull()
-        checks.append(F.count_if(any_null).alias("null_key"))
-    if checks:
-        row = df.agg(*checks).first()
-        for i, name in enumerate(non_null):
-            if row[f"null_{i}"]:
-                raise ContractViolation("null_value", f"{row[f'null_{i}']} nulls in non-null {name}")
-        if key and row["null_key"]:
-            raise ContractViolation("null_key", f"{row['null_key']} rows with a null key {key}")
-    if key:
-        # Partial aggregation counts each key map-side first, so a hot key is cheap.
-        duplicated = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-        if duplicated:
-            raise ContractViolation("duplicate_key", f"key {key} repeats, e.g. {duplicated[0][:-1]}")
+        row = per_key.agg(
+            *[F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(non_null))],
+            F.sum(F.when(any_null, F.col("__n"))).alias("null_key"),
+            F.max("__n").alias("max_per_key"),
+        ).first()
+    elif nulls:
+        row = df.agg(*nulls).first()
+    else:
+        return
+    for i, name in enumerate(non_null):
+        if row[f"null_{i}"]:
+            raise ContractViolation("null_value", f"{row[f'null_{i}']} nulls in non-null {name}")
+    if key and row["null_key"]:
+        raise ContractViolation("null_key", f"{row['null_key']} rows with a null key {key}")
+    if key and row["max_per_key"] and row["max_per_key"] > 1:
+        raise ContractViolation("duplicate_key", f"key {key} repeats up to {row['max_per_key']} times")
 
 
 def validate(df: DataFrame, contract: TableContract) -> DataFrame:
-    """All contract checks, run before anything is written."""
+    """All contract checks, run before anything is written.
+
+    The checked batch is persisted (memory, spilling to disk) so the checks and
+    the write that follows compute it once; a lost executor's share is simply
+    recomputed from the lineage. Callers release it with ``unpersist``.
+    """
     checked = check_schema(df, contract)
-    check_rows(checked, contract)
+    if contract.primary_key or any(not f.nullable for f in contract.schema.fields):
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            check_rows(checked, contract)
+        except ContractViolation:
+            checked.unpersist()
+            raise
     return checked
 
 
@@ -223,13 +241,19 @@ class Lake:
             self._write(df, name, "overwrite", None)
             return
         checked = validate(df, contract)
-        self._check_existing(name, contract)
-        self._write(checked, name, "overwrite", contract)
+        try:
+            self._check_existing(name, contract)
+            self._write(checked, name, "overwrite", contract)
+        finally:
+            checked.unpersist()
 
     def recreate(self, df: DataFrame, name: str, contract: TableContract) -> None:
         """Replace the definition as well as the rows; the old definition is not checked."""
         checked = validate(df, contract)
-        self._write(checked, name, "overwrite", contract)
+        try:
+            self._write(checked, name, "overwrite", contract)
+        finally:
+            checked.unpersist()
 
     def append(self, df: DataFrame, name: str, contract: TableContract | None = None) -> None:
         """Add rows; existing rows are untouched and no key check is made."""
@@ -247,14 +271,17 @@ class Lake:
         if not contract.primary_key:
             raise ValueError("an upsert needs a primary key")
         checked = validate(df, contract)
-        if not self.exists(name):
-            self._write(checked, name, "overwrite", contract)
-            return
-        self._check_existing(name, contract)
-        key = list(contract.primary_key)
-        stored = self.read(name).select(*contract.names)
-        kept = stored.join(checked.select(*key), on=key, how="left_anti").select(*contract.names)
-        self.replace(kept.unionByName(checked), name, contract)
+        try:
+            if not self.exists(name):
+                self._write(checked, name, "overwrite", contract)
+                return
+            self._check_existing(name, contract)
+            key = list(contract.primary_key)
+            stored = self.read(name).select(*contract.names)
+            kept = stored.join(checked.select(*key), on=key, how="left_anti").select(*contract.names)
+            self.replace(kept.unionByName(checked), name, contract)
+        finally:
+            checked.unpersist()
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, name: str, contract: TableContract) -> None:
         """Make the stored rows of every key in ``keys`` exactly ``rows``'s rows for
@@ -262,12 +289,15 @@ class Lake:
         The key is ``keys``'s columns (the table's primary key or a coarser one)."""
         key = list(keys.columns)
         checked = validate(rows, contract)
-        if not self.exists(name):
-            self._write(checked, name, "overwrite", contract)
-            return
-        stored = self.read(name).select(*contract.names)
-        kept = stored.join(keys.distinct(), on=key, how="left_anti").select(*contract.names)
-        self.replace(kept.unionByName(checked), name, contract)
+        try:
+            if not self.exists(name):
+                self._write(checked, name, "overwrite", contract)
+                return
+            stored = self.read(name).select(*contract.names)
+            kept = stored.join(keys.distinct(), on=key, how="left_anti").select(*contract.names)
+            self.replace(kept.unionByName(checked), name, contract)
+        finally:
+            checked.unpersist()
 
     def replace(
         self, df: DataFrame, name: str, contract: TableContract, partitions_only: bool = False
