@@ -18,7 +18,11 @@ def reference_sql(name: str) -> str:
     shared = "\n".join(
         line for line in _read(SHARED).splitlines() if not line.lstrip().startswith("--")
     )
-    return f"WITH {shared}\n{_read(name)}"
+    body = _read(name)
+    if body.lstrip().upper().startswith("WITH "):
+        # The statement's own definitions follow the shared ones.
+        body = ",\n" + body.lstrip()[5:]
+    return f"WITH {shared}\n{body}"
 
 
 def available() -> list[str]:
