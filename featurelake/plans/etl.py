@@ -16,7 +16,7 @@ from featurelake.plans.schemas import (
     JOINED_CONTRACT,
     LOANS_CONTRACT,
     RAW_REPAYMENT_SCHEMA,
-    REPAYMENTS_CONTRACT,
+    STORED_REPAYMENTS_CONTRACT,
 )
 from featurelake.sources.files import read_csv_inferred, read_csv_schema, read_dataset
 from featurelake.sources.tables import Lake, TableContract
@@ -69,12 +69,17 @@ def build_typed_loans(lake: Lake) -> None:
 def upsert_typed_repayments(lake: Lake, raw: DataFrame) -> None:
     """Quarantine unloadable rows, then upsert the typed rows by (LoanID, Date)."""
     lake.overwrite(L.repayment_quarantine(raw), REPAYMENT_QUARANTINE)
-    lake.upsert(L.typed_repayments(raw), TYPED_REPAYMENTS, REPAYMENTS_CONTRACT)
+    lake.upsert(L.with_payment_month(L.typed_repayments(raw)), TYPED_REPAYMENTS, STORED_REPAYMENTS_CONTRACT)
+
+
+def read_typed_repayments(lake: Lake) -> DataFrame:
+    """The stored typed repayments, without their partition column."""
+    return L.stored_repayments(lake.read(TYPED_REPAYMENTS))
 
 
 def build_joined(lake: Lake) -> None:
     """Join typed loans to typed repayments into the stored joined table."""
-    rows = L.joined(lake.read(TYPED_LOANS), lake.read(TYPED_REPAYMENTS))
+    rows = L.joined(lake.read(TYPED_LOANS), read_typed_repayments(lake))
     lake.overwrite(rows, JOINED, JOINED_CONTRACT)
 
 

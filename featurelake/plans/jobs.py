@@ -96,7 +96,7 @@ def typed_repayments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed repayments upserted by (LoanID, Date); invalid rows quarantined."""
     lake = new_lake(spark, "typed-repayments")
     etl.upsert_typed_repayments(lake, repayment_export(spark, data_dir))
-    return lake.read(etl.TYPED_REPAYMENTS)
+    return etl.read_typed_repayments(lake)
 
 
 def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:

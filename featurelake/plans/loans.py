@@ -18,6 +18,7 @@ from featurelake.operators.columns import flag_present, since_year, where_equal
 from featurelake.operators.gaps import event_gap
 from featurelake.plans.schemas import (
     LOAN_DATE_COLUMNS,
+    PAYMENT_MONTH,
     RAW_REPAYMENT_SCHEMA,
     TYPED_LOAN_SCHEMA,
     TYPED_REPAYMENT_SCHEMA,
@@ -86,6 +87,17 @@ def typed_repayments(raw: DataFrame) -> DataFrame:
     return latest.select("ReportAsOfEOD", "LoanID", "Date", *REPAYMENT_AMOUNTS)
 
 
+def with_payment_month(df: DataFrame, date: str = "Date") -> DataFrame:
+    """Add the payment month (yyyymm) the stored repayments are partitioned by."""
+    day = F.col(date)
+    return df.withColumn(PAYMENT_MONTH, (F.year(day) * 100 + F.month(day)).cast("int"))
+
+
+def stored_repayments(df: DataFrame) -> DataFrame:
+    """The six typed repayment columns of a stored repayments table."""
+    return df.select(*[f.name for f in TYPED_REPAYMENT_SCHEMA.fields])
+
+
 # -- joined -----------------------------------------------------------------
 def joined(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     """Typed repayments of known loans with their loan's columns, one key column

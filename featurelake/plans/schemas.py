@@ -89,6 +89,18 @@ TYPED_REPAYMENT_SCHEMA = T.StructType(
 LOANS_CONTRACT = TableContract(TYPED_LOAN_SCHEMA, primary_key=("LoanId",))
 REPAYMENTS_CONTRACT = TableContract(TYPED_REPAYMENT_SCHEMA, primary_key=("LoanID", "Date"))
 
+# The stored typed repayments carry the payment month (yyyymm) as a partition
+# column. A (LoanID, Date) key always lands in the same month, so an upsert
+# rewrites only the months its batch touches: mostly the latest, plus the
+# months of late and restated payments.
+PAYMENT_MONTH = "PaymentMonth"
+STORED_REPAYMENTS_CONTRACT = TableContract(
+    T.StructType(list(TYPED_REPAYMENT_SCHEMA.fields) + [T.StructField(PAYMENT_MONTH, T.IntegerType())]),
+    primary_key=("LoanID", "Date"),
+    partition_by=(PAYMENT_MONTH,),
+    partitions_follow_key=True,
+)
+
 # The joined table: repayment fields, then the loan fields less the loan's key.
 JOINED_CONTRACT = TableContract(
     T.StructType(

@@ -47,6 +47,9 @@ class TableContract:
     primary_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     properties: dict[str, str] = field(default_factory=dict)
+    # True when a key's partition never changes (the partition columns are
+    # derived from the key): upserts then rewrite only the partitions touched.
+    partitions_follow_key: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -66,6 +69,7 @@ def _record(contract: TableContract | None) -> dict:
         "primary_key": list(contract.primary_key) if contract else [],
         "partition_by": list(contract.partition_by) if contract else [],
         "properties": dict(contract.properties) if contract else {},
+        "partitions_follow_key": bool(contract.partitions_follow_key) if contract else False,
     }
 
 
@@ -278,11 +282,31 @@ class Lake:
             self._check_existing(name, contract)
             key = list(contract.primary_key)
             stored = self.read(name).select(*contract.names)
+            touched = self._touched_partitions(checked, contract)
+            if touched is not None:
+                stored = stored.where(touched)
             kept = stored.join(checked.select(*key), on=key, how="left_anti").select(*contract.names)
-            self.replace(kept.unionByName(checked), name, contract)
+            self.replace(kept.unionByName(checked), name, contract, partitions_only=touched is not None)
         finally:
             checked.unpersist()
 
+    def _touched_partitions(self, df: DataFrame, contract: TableContract):
+        """A filter on the partitions ``df`` writes to, when keys never move
+        between partitions; None otherwise. The distinct partition values are a
+        short list (one per partition), so they are collected."""
+        if not (contract.partition_by and contract.partitions_follow_key):
+            return None
+        values = df.select(*contract.partition_by).distinct().collect()
+        if not values:
+            return F.lit(False)
+        cond = F.lit(False)
+        for row in values:
+            match = F.lit(True)
+            for c in contract.partition_by:
+                match = match & F.col(c).eqNullSafe(F.lit(row[c]))
+            cond = cond | match
+        return cond
+
     def replace_keys(self, rows: DataFrame, keys: DataFrame, name: str, contract: TableContract) -> None:
         """Make the stored rows of every key in ``keys`` exactly ``rows``'s rows for
         it: keys absent from ``rows`` lose their rows, other keys are untouched.
@@ -294,8 +318,13 @@ class Lake:
                 self._write(checked, name, "overwrite", contract)
                 return
             stored = self.read(name).select(*contract.names)
+            # With partitions that follow the key, ``keys`` carries the partition
+            # columns and only the partitions it names are read and rewritten.
+            touched = self._touched_partitions(keys, contract) if set(contract.partition_by) <= set(key) else None
+            if touched is not None:
+                stored = stored.where(touched)
             kept = stored.join(keys.distinct(), on=key, how="left_anti").select(*contract.names)
-            self.replace(kept.unionByName(checked), name, contract)
+            self.replace(kept.unionByName(checked), name, contract, partitions_only=touched is not None)
         finally:
             checked.unpersist()
 
@@ -343,6 +372,7 @@ class Lake:
                 primary_key=tuple(record.get("primary_key", ())),
                 partition_by=tuple(record.get("partition_by", ())),
                 properties=record.get("properties", {}),
+                partitions_follow_key=record.get("partitions_follow_key", False),
             )
             # The staged copy stays until the next upsert replaces it.
             self._write(stored, name, "overwrite", contract)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelake.plans import features as FT
+from featurelake.plans.etl import read_typed_repayments
 from featurelake.plans.schemas import RAW_REPAYMENT_SCHEMA
 from featurelake.sources import files
 from featurelake.sources.feature_store import Entity, FeatureStore, describe
@@ -149,7 +150,7 @@ def test_repayment_stream_restarts_and_applies_restatements(spark):
     # A later export restates L1's day; a late row arrives for an old day.
     deliver([("2020-03-01", "L1", "2020-01-01", 7.0, None, 0.0), ("2020-03-01", "L3", "2019-06-01", 2.0, 2.0, 0.0)])
     exports.repayments_upsert_stream(spark, source, lake, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in lake.read("silver.tbl_repayments").collect())
+    got = sorted(tuple(r) for r in read_typed_repayments(lake).collect())
     assert got == [
         (dt.date(2020, 3, 1), "L1", dt.date(2020, 1, 1), 7.0, None, 0.0),
         (dt.date(2020, 3, 1), "L3", dt.date(2019, 6, 1), 2.0, 2.0, 0.0),
@@ -157,5 +158,22 @@ def test_repayment_stream_restarts_and_applies_restatements(spark):
     # An older export arriving last does not replace the newer one.
     deliver([("2020-02-01", "L1", "2020-01-01", 99.0, 99.0, 99.0)])
     exports.repayments_upsert_stream(spark, source, lake, checkpoint).awaitTermination()
-    assert sorted(tuple(r) for r in lake.read("silver.tbl_repayments").collect()) == got
+    assert sorted(tuple(r) for r in read_typed_repayments(lake).collect()) == got
+    # Only the months a batch touches are rewritten; the table is partitioned by them.
+    assert {r[0] for r in lake.read("silver.tbl_repayments").select("PaymentMonth").collect()} == {201906, 202001}
     assert lake.read("silver.tbl_repayments_quarantine").count() == 2
+
+
+def test_upsert_rewrites_only_touched_partitions(spark):
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("v", T.StringType()), T.StructField("month", T.IntegerType())]
+    )
+    contract = TableContract(schema, primary_key=("id",), partition_by=("month",), partitions_follow_key=True)
+    lake = Lake(spark, fresh())
+    lake.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 2)], schema), "silver.p", contract)
+    month_one = os.path.join(lake.path("silver.p"), "month=1")
+    before = sorted(os.listdir(month_one))
+    lake.upsert(spark.createDataFrame([(2, "B", 2), (4, "d", 3)], schema), "silver.p", contract)
+    assert sorted(os.listdir(month_one)) == before
+    got = sorted((r["id"], r["v"], r["month"]) for r in lake.read("silver.p").collect())
+    assert got == [(1, "a", 1), (2, "B", 2), (3, "c", 2), (4, "d", 3)]
