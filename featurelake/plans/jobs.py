@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.functions.dates import strict_date, strict_timestamp
@@ -273,3 +273,47 @@ def loans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loans (id, date, amount) sorted by loan date, nulls first."""
     loans = typed_loans(spark, data_dir, ["LoanId", "LoanDate", "Amount"])
     return loans.orderBy(F.col("LoanDate").asc_nulls_first(), "LoanId")
+
+
+# -- further reports -----------------------------------------------------------
+def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan and calendar month of payment: principal and interest paid, the
+    scheduled monthly payment and the share of it that was paid. Partial payers
+    show up here months before a 90-day gap appears."""
+    rows = joined_rows(spark, data_dir, ["LoanId", "MonthlyPayment"])
+    paid = rows.groupBy("LoanID", F.trunc("Date", "month").alias("month")).agg(
+        F.sum(F.coalesce("PrincipalRepayment", F.lit(0.0)) + F.coalesce("InterestRepayment", F.lit(0.0))).alias("paid"),
+        F.min("MonthlyPayment").alias("scheduled"),
+    )
+    share = F.when(F.col("scheduled") > 0, F.col("paid") / F.col("scheduled"))
+    return paid.select("LoanID", "month", "paid", "scheduled", share.alias("paid_share"))
+
+
+def outstanding_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating (null is its own row), from each loan's latest record: loans,
+    loans not repaid, principal still outstanding and loans with a default date."""
+    loans = typed_loans(spark, data_dir, ["LoanId", "Rating", "Status", "PrincipalBalance", "DefaultDate"])
+    return loans.groupBy("Rating").agg(
+        F.count("*").alias("loans"),
+        F.count_if(F.col("Status") != "Repaid").alias("open_loans"),
+        F.sum(F.when(F.col("Status") != "Repaid", F.col("PrincipalBalance"))).alias("outstanding_principal"),
+        F.count_if(F.col("DefaultDate").isNotNull()).alias("defaulted_loans"),
+    )
+
+
+def drift_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive check days with drift in the monitoring log, per
+    entity: first and last day and length, to tell a blip from a lasting shift.
+
+    The window runs per entity over its check days: one row per day, so its
+    size is bounded by the calendar, not by the data volume.
+    """
+    log = monitoring_log(spark, data_dir).where(F.col("Is_Drift"))
+    by_day = Window.partitionBy("Entity_name").orderBy("Date")
+    island = F.date_sub(F.col("Date"), F.row_number().over(by_day).cast("int"))
+    return (
+        log.withColumn("__island", island)
+        .groupBy("Entity_name", "__island")
+        .agg(F.min("Date").alias("first_day"), F.max("Date").alias("last_day"), F.count("*").alias("days"))
+        .drop("__island")
+    )
