@@ -54,8 +54,16 @@ def ks_test(previous: DataFrame, current: DataFrame, features: Sequence[str]) ->
     of a period's non-null, non-NaN values <= v. Equal values of both periods
     move together. An empty snapshot is an error.
     """
-    for name, snapshot in (("previous", previous), ("current", current)):
-        if snapshot.isEmpty():
+    sizes = (
+        previous.select(F.lit("previous").alias("period"))
+        .unionByName(current.select(F.lit("current").alias("period")))
+        .groupBy("period")
+        .count()
+        .collect()
+    )
+    present = {r["period"] for r in sizes if r["count"]}
+    for name in ("previous", "current"):
+        if name not in present:
             raise ValueError(f"the {name} snapshot is empty")
     long = _long(previous, features, "previous").unionByName(_long(current, features, "current"))
     counts = long.groupBy("feature", "value").agg(

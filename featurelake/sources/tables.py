@@ -17,6 +17,7 @@ jobs must not upsert the same table at once.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from featurelake.sources import fs
 
+LOG = logging.getLogger("featurelake")
 CONTRACT_FILE = "_contract.json"
 STAGED_SUFFIX = "__staged"
 
@@ -241,7 +243,7 @@ class Lake:
         """Replace every row. With a contract, the batch is checked first and an
         existing table must already have the contract's columns and types."""
         if contract is None:
-            print(f"featurelake: writing {name} without a contract; schema seen: {df.schema.simpleString()}")
+            LOG.warning("writing %s without a contract; schema seen: %s", name, df.schema.simpleString())
             self._write(df, name, "overwrite", None)
             return
         checked = validate(df, contract)

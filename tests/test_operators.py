@@ -177,3 +177,18 @@ def test_metrics_nulls_without_positives(spark):
     table = {r["metric"]: r["value"] for r in models.metrics(df).collect()}
     assert table["accuracy"] == 1.0 and table["precision"] is None and table["recall"] is None
     assert table["roc_auc"] is None
+
+
+def test_empty_snapshot_and_no_tests_are_errors(spark):
+    some = spark.createDataFrame([(1.0,)], "v double")
+    none = spark.createDataFrame([], "v double")
+    with pytest.raises(ValueError):
+        drift.ks_test(some, none, ["v"])
+    with pytest.raises(ValueError):
+        drift.verdict(spark.createDataFrame([], "feature string, p_value double"))
+
+
+def test_verdict_uses_bonferroni_threshold(spark):
+    tests = spark.createDataFrame([("a", 0.01), ("b", 0.5)], "feature string, p_value double")
+    row = drift.verdict(tests, 0.05).first()
+    assert row["Threshold"] == pytest.approx(0.025) and row["Is_Drift"] and row["features_tested"] == 2
