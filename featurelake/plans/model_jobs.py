@@ -28,6 +28,8 @@ CATEGORICAL_FEATURES = ["AgeGroup", "Country", "Education", "Gender", "HomeOwner
 DRIFT_FEATURES = NUMERIC_FEATURES + [f"interest_repayment_sum_{w}" for w in FT.WINDOWS]
 MONITORING_LOG = "gold.tbl_data_monitoring"
 PREDICTIONS = "gold.tbl_defaults_predictions"
+CANDIDATE_METRICS = "gold.tbl_candidate_metrics"
+MODEL_COMPARISON = "gold.tbl_model_comparison"
 SEED = 42
 PRODUCTION_SEED = 7
 
@@ -101,7 +103,16 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store, latest = _latest(spark, data_dir, "train")
     model, holdout = fit_candidate(latest)
     models.save_model(spark, model, f"{store.lake.root}/models/candidate")
-    return models.score(model, holdout, keep=["LoanID", "label"])
+    scored = cut_lineage(models.score(model, holdout, keep=["LoanID", "label"]))
+    record_metrics(store, scored)
+    return scored
+
+
+def record_metrics(store: FeatureStore, scored: DataFrame) -> DataFrame:
+    """Store the holdout metrics of a scored candidate (class-1 probability as score)."""
+    table = models.metrics(scored.withColumnRenamed("probability", "score"))
+    store.lake.overwrite(table, CANDIDATE_METRICS, TableContract(table.schema, primary_key=("metric",)))
+    return store.lake.read(CANDIDATE_METRICS)
 
 
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +120,7 @@ def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store, latest = _latest(spark, data_dir, "training-run")
     model, holdout = fit_candidate(latest)
     models.save_model(spark, model, f"{store.lake.root}/models/candidate")
-    scored = models.score(model, holdout, keep=["LoanID", "label"]).withColumnRenamed("probability", "score")
-    table = models.metrics(scored)
-    store.lake.overwrite(table, "gold.tbl_candidate_metrics", TableContract(table.schema, primary_key=("metric",)))
-    return store.lake.read("gold.tbl_candidate_metrics")
+    return record_metrics(store, models.score(model, holdout, keep=["LoanID", "label"]))
 
 
 def predictions(model: models.TrainedModel, latest: DataFrame) -> DataFrame:
@@ -162,8 +170,11 @@ def evaluation(spark: SparkSession, data_dir: str, latest: DataFrame, with_champ
 
 def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a new candidate with the production model on the holdout."""
-    _, latest = _latest(spark, data_dir, "evaluation-run")
-    return evaluation(spark, data_dir, latest)
+    store, latest = _latest(spark, data_dir, "evaluation-run")
+    comparison = evaluation(spark, data_dir, latest)
+    # The stored comparison marks the winner for whoever promotes models.
+    store.lake.overwrite(comparison, MODEL_COMPARISON, TableContract(comparison.schema))
+    return store.lake.read(MODEL_COMPARISON)
 
 
 # -- drift --------------------------------------------------------------------

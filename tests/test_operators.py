@@ -192,3 +192,22 @@ def test_verdict_uses_bonferroni_threshold(spark):
     tests = spark.createDataFrame([("a", 0.01), ("b", 0.5)], "feature string, p_value double")
     row = drift.verdict(tests, 0.05).first()
     assert row["Threshold"] == pytest.approx(0.025) and row["Is_Drift"] and row["features_tested"] == 2
+
+
+def test_forest_learns_separable_rows_and_round_trips(spark, tmp_path):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        x = rnd.uniform(0, 10)
+        rows.append((f"id{i}", x, rnd.uniform(0, 1), 1 if x > 6 else 0))
+    df = spark.createDataFrame(rows, "LoanID string, x double, noise double, label int")
+    holdout = models.holdout_flag("LoanID")
+    model = models.train_forest(df.where(~holdout), ["x", "noise"], "label", seed=3)
+    scored = models.score(model, df.where(holdout), keep=["LoanID", "label"])
+    assert models.accuracy(scored).first()["accuracy"] > 0.95
+    share = df.where(holdout).count() / df.count()
+    assert 0.1 < share < 0.3
+    path = str(tmp_path / "model")
+    models.save_model(spark, model, path)
+    again = models.score(models.load_model(spark, path), df.where(holdout), keep=["LoanID", "label"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
