@@ -23,12 +23,13 @@ def running_sums(
     values: Sequence[str],
     ranges: int = 64,
     accuracy: int = 10_000,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``cum_{v}`` = sum of ``v`` over rows of the same group with ``order`` <= this
     row's ``order`` (rows should be unique per group and order value), and
     ``total_{v}`` = the group's total. ``ranges`` sets how many pieces a group is
-    cut into; the per-group boundaries and offsets are ``groups x ranges`` rows,
-    small enough to broadcast whenever the number of groups is."""
+    cut into; the per-group boundaries and offsets are ``groups x ranges`` rows
+    and are broadcast when that is at most ``max_broadcast_rows``."""
     group = list(group)
     if not group:
         df = df.withColumn("__all", F.lit(0))
@@ -37,7 +38,12 @@ def running_sums(
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(F.col(order).cast("double"), fractions, accuracy).alias("__bounds")
     )
-    ranged = df.join(F.broadcast(bounds), on=group, how="left").withColumn(
+    # The boundary and offset tables hold groups x ranges rows. They are
+    # broadcast only when that count is checked to be small; otherwise Spark
+    # joins them like any other table.
+    bounded = ranges == 1 or bounds.count() * ranges <= max_broadcast_rows
+    small = F.broadcast if bounded else (lambda frame: frame)
+    ranged = df.join(small(bounds), on=group, how="left").withColumn(
         "__range",
         F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(order).cast("double"))),
     ).drop("__bounds")
@@ -58,7 +64,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"__range_{v}").over(earlier), F.lit(0)).alias(f"__offset_{v}") for v in values],
         *[F.sum(f"__range_{v}").over(whole).alias(f"total_{v}") for v in values],
     )
-    out = local.join(F.broadcast(offsets), on=[*group, "__range"], how="left")
+    out = local.join(small(offsets), on=[*group, "__range"], how="left")
     out = out.withColumns({f"cum_{v}": F.col(f"__offset_{v}") + F.col(f"__local_{v}") for v in values})
     dropped = ["__range", *[f"__local_{v}" for v in values], *[f"__offset_{v}" for v in values]]
     return out.drop(*dropped, *(["__all"] if "__all" in out.columns else []))

@@ -145,6 +145,9 @@ def test_running_sums_match_brute_force(spark):
     rows = [(g, float(v), rnd.randint(0, 5)) for g in ("a", "b") for v in rnd.sample(range(10_000), 500)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
     got = {(r["g"], r["v"]): (r["cum_w"], r["total_w"]) for r in running_sums(df, ["g"], "v", ["w"], ranges=8).collect()}
+    # Without the broadcast (size check fails) the sums are the same.
+    unbroadcast = running_sums(df, ["g"], "v", ["w"], ranges=8, max_broadcast_rows=1)
+    assert {(r["g"], r["v"]): (r["cum_w"], r["total_w"]) for r in unbroadcast.collect()} == got
     for g in ("a", "b"):
         ordered = sorted((v, w) for gg, v, w in rows if gg == g)
         total, running = sum(w for _, w in ordered), 0
