@@ -70,7 +70,7 @@ def ks_test(previous: DataFrame, current: DataFrame, features: Sequence[str]) ->
         F.count_if(F.col("period") == "previous").alias("n_prev"),
         F.count_if(F.col("period") == "current").alias("n_cur"),
     )
-    cum = running_sums(counts, ["feature"], "value", ["n_prev", "n_cur"])
+    cum = running_sums(counts, ["feature"], "value", ["n_prev", "n_cur"], max_groups=len(features))
     gap = F.abs(
         F.try_divide(F.col("cum_n_prev"), F.col("total_n_prev"))
         - F.try_divide(F.col("cum_n_cur"), F.col("total_n_cur"))

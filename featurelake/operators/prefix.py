@@ -24,16 +24,19 @@ def running_sums(
     ranges: int = 64,
     accuracy: int = 10_000,
     max_broadcast_rows: int = 1_000_000,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Add ``cum_{v}`` = sum of ``v`` over rows of the same group with ``order`` <= this
     row's ``order`` (rows should be unique per group and order value), and
     ``total_{v}`` = the group's total. ``ranges`` sets how many pieces a group is
     cut into; the per-group boundaries and offsets are ``groups x ranges`` rows
-    and are broadcast when that is at most ``max_broadcast_rows``."""
+    and are broadcast when that is at most ``max_broadcast_rows``. ``max_groups``
+    is the caller's bound on the number of groups; without it they are counted."""
     group = list(group)
     if not group:
         df = df.withColumn("__all", F.lit(0))
         group = ["__all"]
+        max_groups = 1
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(F.col(order).cast("double"), fractions, accuracy).alias("__bounds")
@@ -41,7 +44,8 @@ def running_sums(
     # The boundary and offset tables hold groups x ranges rows. They are
     # broadcast only when that count is checked to be small; otherwise Spark
     # joins them like any other table.
-    bounded = ranges == 1 or bounds.count() * ranges <= max_broadcast_rows
+    groups = max_groups if max_groups is not None else bounds.count()
+    bounded = groups * ranges <= max_broadcast_rows
     small = F.broadcast if bounded else (lambda frame: frame)
     ranged = df.join(small(bounds), on=group, how="left").withColumn(
         "__range",

@@ -12,6 +12,11 @@ and keep that copy until the replace succeeds; a later call that finds a
 complete staged copy but an incomplete table finishes the replace first, so a
 job stopped at any point can simply be run again. This is single-writer: two
 jobs must not upsert the same table at once.
+
+When a table's partitions follow its key (a key can never move to another
+partition), an upsert reads and rewrites only the partitions its batch
+touches; otherwise the whole table is rewritten, which is what removes a
+partition that every key has left.
 """
 
 from __future__ import annotations
@@ -75,6 +80,14 @@ def _record(contract: TableContract | None) -> dict:
     }
 
 
+def _clustered(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Cluster rows by partition value before a partitioned write. The rebalance
+    hint lets adaptive execution merge small partitions into one task and split
+    large ones, so each partition gets a few right-sized files instead of one
+    file per task."""
+    return df.hint("rebalance", *contract.partition_by)
+
+
 def _lower_map(schema: T.StructType) -> dict[str, T.StructField]:
     return {f.name.lower(): f for f in schema.fields}
 
@@ -221,6 +234,8 @@ class Lake:
 
     def _write(self, df: DataFrame, name: str, mode: str, contract: TableContract | None) -> None:
         self._ensure_database(name)
+        if contract and contract.partition_by:
+            df = _clustered(df, contract)
         writer = df.write.format(self.fmt).mode(mode)
         if contract and contract.partition_by:
             writer = writer.partitionBy(*contract.partition_by)
@@ -350,7 +365,7 @@ class Lake:
         if partitions_only and contract.partition_by and self.exists(name):
             self._ensure_database(name)
             (
-                rows.write.format(self.fmt)
+                _clustered(rows, contract).write.format(self.fmt)
                 .mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*contract.partition_by)
