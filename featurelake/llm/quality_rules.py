@@ -25,7 +25,7 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_l
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 STRICT = {"symbols_per_word": 0.1, "dup_line_share": 0.3}
-LENIENT = {"symbols_per_word": 0.5, "dup_line_share": 0.6}
+LENIENT = {"symbols_per_word": 0.25, "dup_line_share": 0.6}
 BAD_HOST_SHARE = 0.5
 
 
