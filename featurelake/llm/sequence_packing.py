@@ -39,8 +39,11 @@ def _tokenizer(path: str):
         tokenizer = Tokenizer.from_file(path)
 
         def encode(words: list[bytes]) -> list:
-            texts = [w.decode() for w in words]
-            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = []
+            for start in range(0, len(words), 10_000):  # the tokenizer's results take far more memory than the ids
+                texts = [w.decode() for w in words[start : start + 10_000]]
+                ids += [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return ids
 
         _WORKER[path] = tokenizer, WordTable(encode)
     return _WORKER[path]
