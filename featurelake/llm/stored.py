@@ -1,0 +1,12 @@
+"""Intermediate results as compressed tables in the folder that the cluster shares."""
+
+from pyspark.sql import DataFrame
+
+from featurelake.session import run_dir
+
+
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back: cuts lineage, and takes less disk than a checkpoint."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
