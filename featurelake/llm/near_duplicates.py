@@ -13,7 +13,7 @@ no link that connects two components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from pyspark.sql.window import Window
 
 from featurelake.llm.byte_words import LOWER, mix, split_words, text_blocks, window_hashes
 from featurelake.llm.components import connected_components
+from featurelake.llm.listed_ids import listed_texts
+from featurelake.llm.stored import store
 from featurelake.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -30,7 +32,6 @@ PERCENT = 75
 FRAGMENTS = 8
 _CELL_BITS = 20
 _CELL_PARTS = 64
-_FILTER_BITS = 1 << 26
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,62 +92,56 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.astype(np.int64)))
 
 
-def _describe(texts: DataFrame, size: int, percent: int, sent) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, and the first shingles that a similar set must share."""
+def _describe(texts: DataFrame, size: int, sent) -> DataFrame:
+    """Per document: set size and a 128-bit digest of the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, offsets in text_blocks(batches, "text"):
             tokens, first = _ordered_sets(data, offsets, size, sent.value)
-            counts = np.diff(first)
             sums = []
             for salt in (0x51ED270B, 0x2545F491):
                 totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(salt)))])
                 sums.append(pa.array((totals[first[1:]] - totals[first[:-1]]).astype(np.int64)))
-            leading = np.where(counts > 0, counts - (counts * percent + 99) // 100 + 1, 0)
-            ends = np.cumsum(leading)
-            places = np.repeat(first[:-1] - (ends - leading), leading) + np.arange(int(leading.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(counts), *sums, _lists(tokens[places], np.append(0, ends))], ["id", "n", "low", "high", "leading"]
-            )
+            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(np.diff(first)), *sums], ["id", "n", "low", "high"])
 
-    return texts.select("id", "text").mapInArrow(describe, f"id {dict(texts.dtypes)['id']}, n long, low long, high long, leading array<long>")
+    return texts.select("id", "text").mapInArrow(describe, f"id {dict(texts.dtypes)['id']}, n long, low long, high long")
 
 
-def _slot(column: Column) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS))
+def _leading_shingles(texts: DataFrame, classes: DataFrame, size: int, percent: int, sent) -> DataFrame:
+    """The first shingles of each class's document, of which a similar set must share one, with their places."""
+    slotted, drop = listed_texts(texts, classes)
 
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, data, offsets in text_blocks(drop(batches), "text"):
+            tokens, first = _ordered_sets(data, offsets, size, sent.value)
+            counts = np.diff(first)
+            leading = np.where(counts > 0, counts - (counts * percent + 99) // 100 + 1, 0)
+            rows = np.repeat(np.arange(len(block)), leading)
+            places = np.arange(len(rows)) - np.repeat(np.cumsum(leading) - leading, leading)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens[first[rows] + places].astype(np.int64)), block.column("id").take(pa.array(rows)), pa.array(counts[rows].astype(np.int32)), pa.array(places.astype(np.int32))],
+                ["shingle", "id", "n", "place"],
+            )
 
-def _membership(ids: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the slots of all ids set."""
-    slot = _slot(F.col("id")) + 1  # the bitmap functions count from 1
-    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
-    table = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        table[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return table
+    return slotted.mapInArrow(lead, f"shingle long, id {dict(texts.dtypes)['id']}, n int, place int").where(F.col("id").isNotNull())
 
 
 def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFrame:
     """The shingles of the wanted documents, one row per document and fragment of the global order."""
-    bits = texts.sparkSession.sparkContext.broadcast(_membership(wanted))
+    slotted, drop = listed_texts(texts, wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = batch.column("slot").to_numpy(zero_copy_only=False)
-            kept = batch.filter(pa.array((bits.value[slots // 8] >> (slots % 8) & 1).astype(bool)))
-            for block, data, offsets in text_blocks(iter([kept]), "text"):
-                tokens, first = _ordered_sets(data, offsets, size, sent.value)
-                rows = np.repeat(np.arange(len(block)), np.diff(first))
-                parts = (mix(tokens) % np.uint64(FRAGMENTS)).astype(np.int64)
-                keys = rows * FRAGMENTS + parts
-                order = np.argsort(keys, kind="stable")
-                used, starts = np.unique(keys[order], return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("id").take(pa.array(used // FRAGMENTS)), pa.array(used % FRAGMENTS), _lists(tokens[order], np.append(starts, len(tokens)))],
-                    ["id", "fragment", "shingles"],
-                )
-
-    slotted = texts.select("id", "text", _slot(F.col("id")).alias("slot"))
+        for block, data, offsets in text_blocks(drop(batches), "text"):
+            tokens, first = _ordered_sets(data, offsets, size, sent.value)
+            rows = np.repeat(np.arange(len(block)), np.diff(first))
+            keys = rows * FRAGMENTS + (mix(tokens) % np.uint64(FRAGMENTS)).astype(np.int64)
+            order = np.argsort(keys, kind="stable")
+            used, starts = np.unique(keys[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("id").take(pa.array(used // FRAGMENTS)), pa.array(used % FRAGMENTS), _lists(tokens[order], np.append(starts, len(tokens)))],
+                ["id", "fragment", "shingles"],
+            )
+
     cut_up = slotted.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, fragment long, shingles array<long>")
     return cut_up.join(wanted, "id", "left_semi")
 
@@ -175,13 +170,12 @@ def _sizes_match(n_a: str, n_b: str, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
-def _shared_shingles(classes: DataFrame) -> DataFrame:
+def _shared_shingles(leading: DataFrame) -> DataFrame:
     """The leading shingles that several classes have, each with its hub: the class in which it stands earliest."""
     group = Window.partitionBy("shingle")
-    entries = classes.select("id", "n", F.posexplode("leading").alias("place", "shingle"))
     hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"))).over(group)
     return (
-        entries.withColumns({"hub": hub, "last": F.max("id").over(group), "least": F.min("id").over(group)})
+        leading.withColumns({"hub": hub, "last": F.max("id").over(group), "least": F.min("id").over(group)})
         .where(F.col("last") != F.col("least"))
         .select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_hub"))
     )
@@ -193,20 +187,26 @@ def _open_pairs(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     Of two components that share a shingle one is not its hub's, so pairing the classes outside the hub's
     component with all others finds every pair, without pairing the hub's component with itself.
     """
+    group = Window.partitionBy("shingle")
     component = found.select(F.col("node").alias("id"), "component")
-    of_hub = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    placed = shared.join(component, "id", "left").join(of_hub, "hub", "left").withColumns(
-        {"component": F.coalesce("component", "id"), "hub_component": F.coalesce("hub_component", "hub")}
+    placed = (
+        shared.select("shingle", "id", "n", "place").join(component, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .withColumns({
+            "hub_component": F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("component"))).over(group)["component"],
+            "last": F.max("component").over(group), "least": F.min("component").over(group),
+        })
+        .where(F.col("last") != F.col("least")).drop("last", "least")
     )
-    placed = cut_lineage(placed.select("shingle", "id", "n", "place", "component", "hub_component"))
-    outside = placed.where("component != hub_component")
-    left = outside.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"), F.col("component").alias("c_a"))
-    right = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"), F.col("component").alias("c_b"))
-    apart = (F.col("c_a") != F.col("c_b")) & _can_match("n_a", "n_b", "place_a", "place_b", percent) & _sizes_match("n_a", "n_b", percent)
+    placed = cut_lineage(placed)
+    side = lambda rows, x: rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "place", "component")))
+    left, right = side(placed.where("component != hub_component"), "a"), side(placed, "b")
+    apart = (F.col("component_a") != F.col("component_b")) & _can_match("n_a", "n_b", "place_a", "place_b", percent) & _sizes_match("n_a", "n_b", percent)
     pairs = left.join(right, (left["shingle"] == right["shingle"]) & apart)
-    turn = F.col("a") > F.col("b")
-    pick = lambda x, y: F.when(turn, F.col(y)).otherwise(F.col(x))
-    return pairs.select(pick("a", "b").alias("a"), pick("n_a", "n_b").alias("n_a"), pick("b", "a").alias("b"), pick("n_b", "n_a").alias("n_b")).distinct()
+    ends = F.sort_array(F.array(F.struct(F.col("id_a").alias("id"), F.col("n_a").alias("n")), F.struct(F.col("id_b").alias("id"), F.col("n_b").alias("n"))))
+    return pairs.select(ends[0].alias("x"), ends[1].alias("y")).distinct().select(
+        F.col("x.id").alias("a"), F.col("x.n").alias("n_a"), F.col("y.id").alias("b"), F.col("y.n").alias("n_b")
+    )
 
 
 def group_near_duplicates(
@@ -226,11 +226,12 @@ def group_near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     context = documents.sparkSession.sparkContext
     sent = context.broadcast(shingle_frequencies(texts, shingle_words))
-    described = cut_lineage(_describe(texts, shingle_words, percent, sent))
+    described = cut_lineage(_describe(texts, shingle_words, sent))
     filled = described.where((F.col("n") > 0) & F.col("id").isNotNull())
     digest = ["n", "low", "high"]
     classes = filled.groupBy(*digest).agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n_equal"))
-    shared = cut_lineage(_shared_shingles(filled.groupBy(*digest).agg(F.min("id").alias("id"), F.first("leading").alias("leading"))))
+    leading = _leading_shingles(texts, classes.select(F.col("class").alias("id")), shingle_words, percent, sent)
+    shared = store(_shared_shingles(leading), "shared-shingles")
 
     # The hub that most of a class's shingles point to.
     near = shared.where((F.col("id") != F.col("hub")) & _sizes_match("n", "n_hub", percent))
