@@ -127,7 +127,7 @@ def _leading_shingles(texts: DataFrame, classes: DataFrame, size: int, percent:
 
 
 def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFrame:
-    """The shingles of the wanted documents, one row per document and fragment of the global order."""
+    """The shingles of the wanted documents, and of few others, one row per document and fragment of the global order."""
     slotted, drop = listed_texts(texts, wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +142,13 @@ def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFram
                 ["id", "fragment", "shingles"],
             )
 
-    cut_up = slotted.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, fragment long, shingles array<long>")
-    return cut_up.join(wanted, "id", "left_semi")
+    return slotted.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, fragment long, shingles array<long>")
 
 
 def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int, sent) -> DataFrame:
     """The pairs (``a``, ``n_a``, ``b``, ``n_b``) that are similar enough, by overlaps summed over the fragments."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    parts = cut_lineage(_fragments(texts, wanted, size, sent))
+    parts = store(_fragments(texts, wanted, size, sent), "shingle-fragments")
     ours = parts.select(F.col("id").alias("a"), "fragment", F.col("shingles").alias("ours"))
     theirs = parts.select(F.col("id").alias("b"), "fragment", F.col("shingles").alias("theirs"))
     common = (
@@ -239,9 +238,11 @@ def group_near_duplicates(
     first_pairs = votes.groupBy(F.col("id").alias("a"), F.col("n").alias("n_a")).agg(F.max(F.struct("count", "hub", "n_hub")).alias("best")).select(
         "a", "n_a", F.col("best.hub").alias("b"), F.col("best.n_hub").alias("n_b")
     )
-    links = _links(texts, cut_lineage(first_pairs), shingle_words, percent, sent)
-    found = cut_lineage(connected_components(links))
-    more = _links(texts, cut_lineage(_open_pairs(shared, found, percent)), shingle_words, percent, sent)
+    first_pairs = cut_lineage(first_pairs)
+    found = cut_lineage(connected_components(_links(texts, first_pairs, shingle_words, percent, sent)))
+    tested = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    open_pairs = cut_lineage(_open_pairs(shared, found, percent).join(tested, ["a", "b"], "left_anti"))
+    more = _links(texts, open_pairs, shingle_words, percent, sent)
     found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     grouped = classes.join(found, F.col("class") == F.col("node"), "left").select(
