@@ -165,6 +165,12 @@ def _can_match(n_a: str, n_b: str, place_a: str, place_b: str, percent: int) ->
     return (100 + percent) * rest >= percent * (F.col(n_a) + F.col(n_b))
 
 
+def _may_reach(common: str, last_a: str, last_b: str, percent: int) -> Column:
+    """Whether sets with so many common shingles up to their last common leading ones can overlap enough after them."""
+    most = F.col(common) + F.least(F.col("n_a") - F.col(last_a), F.col("n_b") - F.col(last_b)) - 1
+    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+
+
 def _sizes_match(n_a: str, n_b: str, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
@@ -172,11 +178,11 @@ def _sizes_match(n_a: str, n_b: str, percent: int) -> Column:
 def _shared_shingles(leading: DataFrame) -> DataFrame:
     """The leading shingles that several classes have, each with its hub: the class in which it stands earliest."""
     group = Window.partitionBy("shingle")
-    hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"))).over(group)
+    hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"), F.col("place"))).over(group)
     return (
         leading.withColumns({"hub": hub, "last": F.max("id").over(group), "least": F.min("id").over(group)})
         .where(F.col("last") != F.col("least"))
-        .select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_hub"))
+        .select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.place").alias("place_hub"))
     )
 
 
@@ -202,9 +208,14 @@ def _open_pairs(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     left, right = side(placed.where("component != hub_component"), "a"), side(placed, "b")
     apart = (F.col("component_a") != F.col("component_b")) & _can_match("n_a", "n_b", "place_a", "place_b", percent) & _sizes_match("n_a", "n_b", percent)
     pairs = left.join(right, (left["shingle"] == right["shingle"]) & apart)
-    ends = F.sort_array(F.array(F.struct(F.col("id_a").alias("id"), F.col("n_a").alias("n")), F.struct(F.col("id_b").alias("id"), F.col("n_b").alias("n"))))
-    return pairs.select(ends[0].alias("x"), ends[1].alias("y")).distinct().select(
-        F.col("x.id").alias("a"), F.col("x.n").alias("n_a"), F.col("y.id").alias("b"), F.col("y.n").alias("n_b")
+    part = lambda x: F.struct(F.col(f"id_{x}").alias("id"), F.col(f"n_{x}").alias("n"), F.col(f"place_{x}").alias("place"))
+    turned = F.col("id_a") > F.col("id_b")
+    ends = pairs.select(left["shingle"], F.when(turned, part("b")).otherwise(part("a")).alias("x"), F.when(turned, part("a")).otherwise(part("b")).alias("y")).distinct()
+    return (
+        ends.groupBy(F.col("x.id").alias("a"), F.col("x.n").alias("n_a"), F.col("y.id").alias("b"), F.col("y.n").alias("n_b"))
+        .agg(F.count(F.lit(1)).alias("common"), F.max("x.place").alias("last_a"), F.max("y.place").alias("last_b"))
+        .where(_may_reach("common", "last_a", "last_b", percent))
+        .select("a", "n_a", "b", "n_b")
     )
 
 
@@ -232,12 +243,13 @@ def group_near_duplicates(
     leading = _leading_shingles(texts, classes.select(F.col("class").alias("id")), shingle_words, percent, sent)
     shared = store(_shared_shingles(leading), "shared-shingles")
 
-    # The hub that most of a class's shingles point to.
-    near = shared.where((F.col("id") != F.col("hub")) & _sizes_match("n", "n_hub", percent))
-    votes = near.groupBy("id", "n", "hub", "n_hub").count()
-    first_pairs = votes.groupBy(F.col("id").alias("a"), F.col("n").alias("n_a")).agg(F.max(F.struct("count", "hub", "n_hub")).alias("best")).select(
-        "a", "n_a", F.col("best.hub").alias("b"), F.col("best.n_hub").alias("n_b")
+    # Each class and the hub that most of its shingles point to, if these promise enough; other pairs stay open.
+    near = shared.where((F.col("id") != F.col("hub")) & _sizes_match("n", "n_hub", percent)).select(
+        F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b"), F.col("n_hub").alias("n_b"), "place", "place_hub"
     )
+    votes = near.groupBy("a", "n_a", "b", "n_b").agg(F.count(F.lit(1)).alias("common"), F.max("place").alias("last_a"), F.max("place_hub").alias("last_b"))
+    best = F.max(F.struct("common", "b", "n_b")).alias("best")
+    first_pairs = votes.where(_may_reach("common", "last_a", "last_b", percent)).groupBy("a", "n_a").agg(best).select("a", "n_a", "best.b", "best.n_b")
     first_pairs = cut_lineage(first_pairs)
     found = cut_lineage(connected_components(_links(texts, first_pairs, shingle_words, percent, sent)))
     tested = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
