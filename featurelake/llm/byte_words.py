@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3 << 19
+TABLE_BLOCK_BYTES = 3 << 20  # for operators that look words up in a WordTable, which costs the same for any block
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_SPACE = np.ones(256, bool)

@@ -89,7 +89,8 @@ def _ordered_sets(data, offsets, size: int, frequencies: np.ndarray) -> tuple[np
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.astype(np.int64)))
+    """Lists of 32-bit forms of the shingles: enough to compare two documents' fragments."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((mix(values) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
 def _describe(texts: DataFrame, size: int, sent) -> DataFrame:
@@ -142,7 +143,7 @@ def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFram
                 ["id", "fragment", "shingles"],
             )
 
-    return slotted.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, fragment long, shingles array<long>")
+    return slotted.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, fragment long, shingles array<int>")
 
 
 def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int, sent) -> DataFrame:
@@ -231,7 +232,8 @@ def group_near_duplicates(
     Documents are linked when their sets of word shingles (compared without ASCII case) have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest id reachable over links. A text of
     fewer words than a shingle is one shingle; texts without words, null ones too, are linked with nothing.
-    Rows without an id are left alone, with a null component. Hashes of 47 bits and more stand for shingles.
+    Rows without an id are left alone, with a null component. Hashes stand for shingles: of 47 bits to find candidates,
+    of 35 bits to compare two documents.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     context = documents.sparkSession.sparkContext

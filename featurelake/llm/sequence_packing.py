@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import LOWER, NOT_SPACE, WordTable, binary_array, split_words, text_blocks
+from featurelake.llm.byte_words import LOWER, NOT_SPACE, TABLE_BLOCK_BYTES, WordTable, binary_array, split_words, text_blocks
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -117,7 +117,7 @@ def pack_documents(
     kind = rows.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, data, offsets in text_blocks(batches, "text"):
+        for block, data, offsets in text_blocks(batches, "text", TABLE_BLOCK_BYTES):
             ids, counts = token_ids(data, offsets, tokenizer_path)
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import WordTable, binary_array, sums_by_row, text_blocks
+from featurelake.llm.byte_words import TABLE_BLOCK_BYTES, WordTable, binary_array, sums_by_row, text_blocks
 
 PIECES_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -116,7 +116,7 @@ def count_tokens(
             spaced = lambda word: (SPACE_MARK + word[1:].decode() if word[:1] == b"\0" else word.decode()).replace(" ", SPACE_MARK)
             _WORKER[model_path] = WordTable(lambda words: [(counter.count(spaced(w)),) for w in words])
         table = _WORKER[model_path]
-        for block, data, offsets in text_blocks(batches, "text"):
+        for block, data, offsets in text_blocks(batches, "text", TABLE_BLOCK_BYTES):
             filled = np.diff(offsets) > 0
             marked = np.insert(data, offsets[:-1][filled], 0)
             offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
