@@ -17,17 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Quotes inside a value are doubled, and a quoted value may hold line breaks.
+STANDARD_CSV = {"header": True, "escape": '"', "multiLine": True}
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV with a header row, column types inferred by an extra pass over the data."""
-    return spark.read.options(header=True, inferSchema=True, **options).csv(path)
+    return spark.read.options(**{**STANDARD_CSV, "inferSchema": True, **options}).csv(path)
 
 
 def read_csv_schema(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """CSV with a header row read against a declared schema (no inference pass)."""
-    return spark.read.schema(schema).options(header=True, **options).csv(path)
+    return spark.read.schema(schema).options(**{**STANDARD_CSV, **options}).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
@@ -61,7 +63,9 @@ def write_files(
 
 
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
-    write_files(df, path, "csv", mode, header=True)
+    """CSV with a header row; outer spaces stay, and quotes are doubled."""
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    write_files(df, path, "csv", mode, header=True, escape='"', **kept)
 
 
 def write_json(df: DataFrame, path: str, mode: str) -> None:

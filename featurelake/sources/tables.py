@@ -163,6 +163,17 @@ def validate(df: DataFrame, contract: TableContract) -> DataFrame:
     return checked
 
 
+def _contract(schema: T.StructType, record: dict) -> TableContract:
+    """The contract that a stored record and the rows' schema describe."""
+    return TableContract(
+        schema,
+        primary_key=tuple(record.get("primary_key", ())),
+        partition_by=tuple(record.get("partition_by", ())),
+        properties=record.get("properties", {}),
+        partitions_follow_key=record.get("partitions_follow_key", False),
+    )
+
+
 class Lake:
     """Tables of one environment under a storage root."""
 
@@ -257,6 +268,7 @@ class Lake:
     def overwrite(self, df: DataFrame, name: str, contract: TableContract | None = None) -> None:
         """Replace every row. With a contract, the batch is checked first and an
         existing table must already have the contract's columns and types."""
+        self._recover(name)
         if contract is None:
             LOG.warning("writing %s without a contract; schema seen: %s", name, df.schema.simpleString())
             self._write(df, name, "overwrite", None)
@@ -270,6 +282,7 @@ class Lake:
 
     def recreate(self, df: DataFrame, name: str, contract: TableContract) -> None:
         """Replace the definition as well as the rows; the old definition is not checked."""
+        self._recover(name)
         checked = validate(df, contract)
         try:
             self._write(checked, name, "overwrite", contract)
@@ -281,6 +294,9 @@ class Lake:
         if contract is not None:
             df = check_schema(df, contract)
             self._check_existing(name, contract)
+        elif self.exists(name):
+            record = fs.read_text(self.spark, f"{self.path(name)}/{CONTRACT_FILE}")
+            contract = _contract(df.schema, json.loads(record)) if record else None
         self._write(df, name, "append", contract)
 
     def upsert(self, df: DataFrame, name: str, contract: TableContract) -> None:
@@ -340,8 +356,13 @@ class Lake:
             touched = self._touched_partitions(keys, contract) if set(contract.partition_by) <= set(key) else None
             if touched is not None:
                 stored = stored.where(touched)
-            kept = stored.join(keys.distinct(), on=key, how="left_anti").select(*contract.names)
-            self.replace(kept.unionByName(checked), name, contract, partitions_only=touched is not None)
+            merged = lambda rows: rows.join(keys.distinct(), on=key, how="left_anti").select(*contract.names).unionByName(checked)
+            if touched is not None:
+                partitions = lambda rows: rows.select(*contract.partition_by).distinct().count()
+                if partitions(merged(stored)) < partitions(stored.unionByName(checked)):
+                    # A partition loses its last row; only rewriting the whole table removes it.
+                    stored, touched = self.read(name).select(*contract.names), None
+            self.replace(merged(stored), name, contract, partitions_only=touched is not None)
         finally:
             checked.unpersist()
 
@@ -359,10 +380,17 @@ class Lake:
             self._write(df, name, "overwrite", contract)
             return
         staged = self.path(name) + STAGED_SUFFIX
+        self._close_staged(name)
         df.write.format(self.fmt).mode("overwrite").save(staged)
-        fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(_record(contract)))
-        rows = self.spark.read.format(self.fmt).load(staged)
-        if partitions_only and contract.partition_by and self.exists(name):
+        record = _record(contract) | {"partitions_only": bool(partitions_only and contract.partition_by)}
+        fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(record))
+        self._publish(name, contract, record["partitions_only"])
+        fs.delete(self.spark, staged)
+
+    def _publish(self, name: str, contract: TableContract, partitions_only: bool) -> None:
+        """Write the staged rows over the table or over the partitions they hold, then mark the staged copy as done."""
+        rows = self.spark.read.format(self.fmt).load(self.path(name) + STAGED_SUFFIX)
+        if partitions_only:
             self._ensure_database(name)
             (
                 _clustered(rows, contract).write.format(self.fmt)
@@ -374,22 +402,24 @@ class Lake:
             self._register(name, contract)
         else:
             self._write(rows, name, "overwrite", contract)
-        fs.delete(self.spark, staged)
+        self._close_staged(name)
+
+    def _close_staged(self, name: str) -> None:
+        """Mark a staged copy, if there is one, as not to be published (again)."""
+        staged = self.path(name) + STAGED_SUFFIX
+        if fs.exists(self.spark, staged):
+            fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", "{}")
 
     def _recover(self, name: str) -> None:
-        """Finish an upsert that stopped after staging but before the table was replaced."""
-        path = self.path(name)
-        staged = path + STAGED_SUFFIX
-        if fs.is_complete(self.spark, staged) and not fs.is_complete(self.spark, path):
-            self._ensure_database(name)
+        """Finish a replace that stopped after staging, whatever it had done to the table by then.
+
+        The record beside the staged rows is written when they are complete and emptied once they are published.
+        """
+        staged = self.path(name) + STAGED_SUFFIX
+        if not fs.is_complete(self.spark, staged):
+            return
+        text = fs.read_text(self.spark, f"{staged}/{CONTRACT_FILE}")
+        record = json.loads(text) if text else {}
+        if record or (text is None and not fs.is_complete(self.spark, self.path(name))):
             stored = self.spark.read.format(self.fmt).load(staged)
-            record = json.loads(fs.read_text(self.spark, f"{staged}/{CONTRACT_FILE}") or "{}")
-            contract = TableContract(
-                stored.schema,
-                primary_key=tuple(record.get("primary_key", ())),
-                partition_by=tuple(record.get("partition_by", ())),
-                properties=record.get("properties", {}),
-                partitions_follow_key=record.get("partitions_follow_key", False),
-            )
-            # The staged copy stays until the next upsert replaces it.
-            self._write(stored, name, "overwrite", contract)
+            self._publish(name, _contract(stored.schema, record), record.get("partitions_only", False))

@@ -100,6 +100,53 @@ def test_recovery_finishes_a_stopped_replace(spark):
     assert rows(lake, "silver.t") == [(1, "a"), (2, "b")]
 
 
+PARTITIONED = TableContract(
+    T.StructType([*SCHEMA.fields, T.StructField("p", T.IntegerType())]), primary_key=("id", "p"), partition_by=("p",), partitions_follow_key=True
+)
+
+
+def test_stopped_partition_upsert_loses_no_stored_row(spark, monkeypatch):
+    lake = Lake(spark, fresh())
+    lake.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], PARTITIONED.schema), "silver.t", PARTITIONED)
+
+    def stop(name, contract, partitions_only):
+        # The old partition is gone and the new one is not there yet.
+        folder = os.path.join(lake.path("silver.t"), "p=1")
+        for file in os.listdir(folder):
+            os.remove(os.path.join(folder, file))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            lake.upsert(spark.createDataFrame([(1, "new", 1)], PARTITIONED.schema), "silver.t", PARTITIONED)
+    assert rows(lake, "silver.t") == [(1, "new", 1), (2, "b", 1), (3, "c", 2)]
+
+
+def test_partition_whose_keys_all_go_becomes_empty(spark):
+    lake = Lake(spark, fresh())
+    lake.upsert(spark.createDataFrame([(1, "a", 1), (3, "c", 2)], PARTITIONED.schema), "silver.t", PARTITIONED)
+    keys = spark.createDataFrame([(1, 1)], "id long, p int")
+    lake.replace_keys(spark.createDataFrame([], PARTITIONED.schema), keys, "silver.t", PARTITIONED)
+    assert rows(lake, "silver.t") == [(3, "c", 2)]
+
+
+def test_append_without_a_contract_keeps_the_stored_one(spark):
+    lake = Lake(spark, fresh())
+    lake.overwrite(spark.createDataFrame([(1, "a")], SCHEMA), "silver.t", CONTRACT)
+    record = os.path.join(lake.path("silver.t"), "_contract.json")
+    before = open(record).read()
+    lake.append(spark.createDataFrame([(2, "b")], SCHEMA), "silver.t")
+    assert open(record).read() == before
+
+
+def test_csv_keeps_every_value(spark):
+    values = [(1, " Tartu "), (2, 'say "hi", ok'), (3, "two\nlines"), (4, "Põlva, Võru")]
+    path = os.path.join(fresh(), "csv")
+    files.write_csv(spark.createDataFrame(values, SCHEMA), path, "overwrite")
+    assert sorted(map(tuple, files.read_csv_schema(spark, path, SCHEMA).collect())) == values
+
+
 def test_table_names_resolve_per_environment(spark):
     root = fresh()
     Lake(spark, root, env="test").overwrite(spark.createDataFrame([(1, "t")], SCHEMA), "silver.t", CONTRACT)
