@@ -357,8 +357,10 @@ class Lake:
             if touched is not None:
                 stored = stored.where(touched)
             merged = lambda rows: rows.join(keys.distinct(), on=key, how="left_anti").select(*contract.names).unionByName(checked)
-            if touched is not None:
-                partitions = lambda rows: rows.select(*contract.partition_by).distinct().count()
+            by = list(contract.partition_by)
+            # Only a partition for which no new row comes can lose its last one.
+            if touched is not None and not keys.select(*by).join(checked.select(*by), by, "left_anti").isEmpty():
+                partitions = lambda rows: rows.select(*by).distinct().count()
                 if partitions(merged(stored)) < partitions(stored.unionByName(checked)):
                     # A partition loses its last row; only rewriting the whole table removes it.
                     stored, touched = self.read(name).select(*contract.names), None
