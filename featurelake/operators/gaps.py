@@ -1,12 +1,10 @@
 """Payment gaps and the gap-based default label.
 
 ``event_gap`` gives, per event, the days since the previous event of the same
-key. A plain ``lag`` over ``Window.partitionBy(key)`` would put every event of
-a key on one task, and one loan can hold a tenth of all repayments. Instead the
-time line is cut into fixed buckets of ``bucket_days``: the lag runs inside
-``(key, bucket)`` groups, and the first event of a bucket takes the latest
-event of the key's earlier buckets, found from a small per-bucket aggregate.
-When ``(key, time)`` is unique a group holds at most ``bucket_days`` rows.
+key: a ``lag`` over the key's events. It suits events with at most one row per
+key and day, such as typed repayments, so that the longest history is bounded by
+the calendar and not by the number of raw rows. Spark reuses the partitioning of a
+preceding join on the key, so the window and the label need no further shuffle.
 """
 
 from __future__ import annotations
@@ -14,35 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01"
 
-
-def event_gap(
-    df: DataFrame, key: str, time: str, out: str = "gap_days", bucket_days: int = 32
-) -> DataFrame:
+def event_gap(df: DataFrame, key: str, time: str, out: str = "gap_days") -> DataFrame:
     """Add ``out`` = days since the previous event of the same key by ``time``; 0 for
     the first. Rows with a null time get 0 and do not count as a previous event."""
-    bucket = F.floor(F.datediff(F.col(time), F.lit(EPOCH).cast("date")) / F.lit(bucket_days))
-    with_bucket = df.withColumn("__bucket", bucket)
-
-    inside = Window.partitionBy(key, "__bucket").orderBy(F.col(time).asc_nulls_first())
-    local = with_bucket.withColumn("__prev", F.lag(time).over(inside))
-
-    last_of_bucket = (
-        with_bucket.where(F.col(time).isNotNull())
-        .groupBy(key, "__bucket")
-        .agg(F.max(time).alias("__last"))
-    )
-    # One row per (key, non-empty bucket): bounded by the time span, not the row count.
-    by_key = Window.partitionBy(key).orderBy("__bucket")
-    carry = last_of_bucket.select(
-        key, "__bucket", F.lag("__last").over(by_key).alias("__carry")
-    )
-
-    joined = local.join(carry, on=[key, "__bucket"], how="left")
-    previous = F.coalesce(F.col("__prev"), F.col("__carry"))
-    gap = F.coalesce(F.datediff(F.col(time), previous), F.lit(0))
-    return joined.withColumn(out, gap).drop("__bucket", "__prev", "__carry").select(*df.columns, out)
+    by_time = Window.partitionBy(key).orderBy(F.col(time).asc_nulls_first())
+    gap = F.datediff(F.col(time), F.lag(time).over(by_time))
+    return df.withColumn(out, F.coalesce(gap, F.lit(0)))
 
 
 def gap_default_label(

@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-from featurelake.operators.gaps import gap_default_label
 from featurelake.operators.windows import trailing
 from featurelake.plans import feature_jobs, jobs
 from featurelake.plans import features as FT
@@ -36,19 +35,19 @@ def test_trailing_windows_need_one_shuffle(spark, tmp_path):
     assert "partial_sum" in text
 
 
-def test_gap_label_has_no_whole_key_window(spark, tmp_path):
-    path = str(tmp_path / "events")
-    rows = [("a", dt.date(2020, 1, 1) + dt.timedelta(days=i), dt.date(2020, 1, 1)) for i in range(0, 300, 10)]
-    spark.createDataFrame(rows, "key string, time date, start date").write.parquet(path)
+def test_gap_label_reuses_the_join(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(gap_default_label(spark.read.parquet(path), "key", "time", "start"))
+        text = plan(jobs.default_labels(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The event window is partitioned by key and time bucket, never by key alone
-    # over all events, and never over a single partition.
-    assert "SinglePartition" not in text
-    assert "__bucket" in text
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert text.count("FileScan") == 2
+    # The plan prints the last step first: window and label come before the join, without an exchange.
+    assert "Window" in text.split("SortMergeJoin")[0]
+    assert "Exchange" not in text.split("SortMergeJoin")[0]
 
 
 def test_snapshot_reads_one_run_date(spark):
