@@ -33,22 +33,26 @@ def holdout_flag(id_column: str, holdout_percent: int = 20, salt: str = "") -> C
 
 @dataclass
 class TrainedModel:
-    """A fitted pipeline and the feature columns it reads, in order."""
+    """A fitted pipeline, the feature columns it reads, in order, and the share of class 1 among its training rows.
+
+    The forest is fitted as if both classes were equally common; ``positive_share`` turns its probabilities back.
+    """
 
     pipeline: PipelineModel
     features: list[str]
     label: str
+    positive_share: float = 0.5
 
     @staticmethod
     def load(spark, path: str) -> "TrainedModel":
         meta = json.loads(fs.read_text(spark, f"{path}/{FEATURES_FILE}"))
-        return TrainedModel(PipelineModel.load(f"{path}/pipeline"), meta["features"], meta["label"])
+        return TrainedModel(PipelineModel.load(f"{path}/pipeline"), meta["features"], meta["label"], meta["positive_share"])
 
 
 def save_model(spark, model: TrainedModel, path: str) -> None:
     """Store the fitted pipeline with its feature list."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
-    fs.write_text(spark, f"{path}/{FEATURES_FILE}", json.dumps({"features": model.features, "label": model.label}))
+    fs.write_text(spark, f"{path}/{FEATURES_FILE}", json.dumps({"features": model.features, "label": model.label, "positive_share": model.positive_share}))
 
 
 def load_model(spark, path: str) -> TrainedModel:
@@ -66,16 +70,21 @@ def train_forest(
 ) -> TrainedModel:
     """Fit ``VectorAssembler`` + random forest. With ``max_evals`` > 1, tuning tries
     that many depths on a seeded train/validation split and refits the best on
-    all of ``train``."""
+    all of ``train``. Both classes get the same total weight, so that a rare class
+    still shapes the trees."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep")
     forest = RandomForestClassifier(
-        featuresCol="__features", labelCol=label, seed=seed, numTrees=num_trees, maxDepth=max_depth
+        featuresCol="__features", labelCol=label, weightCol="__weight", seed=seed, numTrees=num_trees, maxDepth=max_depth
     )
     pipeline = Pipeline(stages=[assembler, forest])
-    data = train.withColumn(label, F.col(label).cast("double"))
+    share = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    if not share or share == 1:
+        share = 0.5  # one class only: nothing to balance
+    weight = F.when(F.col(label) == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    data = train.withColumns({label: F.col(label).cast("double"), "__weight": weight})
     if max_evals <= 1:
         # A single setting leaves nothing to choose: fit it on all training rows.
-        return TrainedModel(pipeline.fit(data), list(features), label)
+        return TrainedModel(pipeline.fit(data), list(features), label, share)
     grid = ParamGridBuilder()
     depths = [max_depth + 2 * i for i in range(max_evals)]
     grid = grid.addGrid(forest.maxDepth, depths)
@@ -87,21 +96,21 @@ def train_forest(
         seed=seed,
     )
     fitted = tuner.fit(data)
-    return TrainedModel(fitted.bestModel, list(features), label)
+    return TrainedModel(fitted.bestModel, list(features), label, share)
 
 
 def score(model: TrainedModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus ``prediction`` (int) and ``probability`` of class 1.
+    """``keep`` columns plus ``prediction`` (int) and ``probability`` of class 1, at
+    the training rows' share of class 1; above 0.5 the prediction is 1.
     Missing feature values count as 0, as in training."""
     filled = rows.select(
         *keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in model.features]
     )
     scored = model.pipeline.transform(filled)
-    return scored.select(
-        *keep,
-        F.col("prediction").cast("int").alias("prediction"),
-        vector_to_array("probability")[1].alias("probability"),
-    )
+    balanced = vector_to_array("probability")[1]
+    one, zero = balanced * model.positive_share, (1 - balanced) * (1 - model.positive_share)
+    probability = one / (one + zero)
+    return scored.select(*keep, (probability > 0.5).cast("int").alias("prediction"), probability.alias("probability"))
 
 
 # -- metrics ------------------------------------------------------------------

@@ -48,7 +48,7 @@ def test_gap_label_with_short_gap_removes_early_defaulters(spark):
     assert got == {"y": 1, "z": 0}
 
 
-def test_event_gap_matches_plain_lag_on_random_histories(spark):
+def test_event_gap_matches_sorted_random_histories(spark):
     rnd = random.Random(7)
     rows = []
     for k in range(30):
@@ -57,7 +57,7 @@ def test_event_gap_matches_plain_lag_on_random_histories(spark):
         days = sorted(rnd.sample(range(-200, 3000), n))
         rows += [(f"k{k}", START + dt.timedelta(days=d)) for d in days]
     df = spark.createDataFrame(rows, "key string, time date")
-    got = {(r["key"], r["time"]): r["gap_days"] for r in event_gap(df, "key", "time", bucket_days=16).collect()}
+    got = {(r["key"], r["time"]): r["gap_days"] for r in event_gap(df, "key", "time").collect()}
     expected = {}
     by_key = {}
     for k, t in rows:
@@ -214,3 +214,23 @@ def test_forest_learns_separable_rows_and_round_trips(spark, tmp_path):
     models.save_model(spark, model, path)
     again = models.score(models.load_model(spark, path), df.where(holdout), keep=["LoanID", "label"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_forest_ranks_a_rare_class(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(4000):
+        label = int(rnd.random() < 0.05)
+        rows.append((f"r{i}", label, rnd.gauss(1.5 * label, 1.0), rnd.random()))
+    df = spark.createDataFrame(rows, "id string, label int, x double, noise double")
+    holdout = models.holdout_flag("id")
+
+    def scored():
+        model = models.train_forest(df.where(~holdout), ["x", "noise"], "label", seed=3)
+        return models.score(model, df.where(holdout), keep=["id", "label"])
+
+    first = scored().cache()
+    assert models.roc_auc(first, score_column="probability").first()["roc_auc"] > 0.7
+    assert first.select("probability").distinct().count() > 20
+    assert 0.02 < first.agg(F.avg("probability")).first()[0] < 0.1
+    assert sorted(first.collect()) == sorted(scored().collect())
