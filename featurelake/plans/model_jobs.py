@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from featurelake.operators import drift, models, stats
 from featurelake.plans import feature_jobs as FJ
 from featurelake.plans import features as FT
+from featurelake.plans import jobs
 from featurelake.plans.schemas import MONITORING_CONTRACT
 from featurelake.session import cut_lineage
+from featurelake.sources import fs
 from featurelake.sources.feature_store import FeatureStore
 from featurelake.sources.tables import TableContract
 
@@ -30,6 +32,8 @@ MONITORING_LOG = "gold.tbl_data_monitoring"
 PREDICTIONS = "gold.tbl_defaults_predictions"
 CANDIDATE_METRICS = "gold.tbl_candidate_metrics"
 MODEL_COMPARISON = "gold.tbl_model_comparison"
+MODEL_STAGES = "gold.tbl_model_stages"
+CANDIDATE, PRODUCTION = "candidate", "production"
 SEED = 42
 PRODUCTION_SEED = 7
 
@@ -98,16 +102,26 @@ def fit_candidate(latest: DataFrame, seed: int = SEED, chosen: Sequence[str] | N
     return model, rows.where(holdout)
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on about 80% of labelled loans (by id hash) and predict the rest."""
-    store, latest = _latest(spark, data_dir, "train")
+def model_path(store: FeatureStore, name: str) -> str:
+    return f"{store.lake.root}/models/{name}"
+
+
+def train_candidate(store: FeatureStore, latest: DataFrame) -> DataFrame:
+    """Fit and store a candidate model and its holdout metrics; returns the scored holdout."""
+    spark = latest.sparkSession
     model, holdout = fit_candidate(latest)
-    models.save_model(spark, model, f"{store.lake.root}/models/candidate")
+    models.save_model(spark, model, model_path(store, CANDIDATE))
     scored = cut_lineage(models.score(model, holdout, keep=["LoanID", "label"]))
     record_metrics(store, scored)
     return scored
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on about 80% of labelled loans (by id hash) and predict the rest."""
+    store, latest = _latest(spark, data_dir, "train")
+    return train_candidate(store, latest)
+
+
 def record_metrics(store: FeatureStore, scored: DataFrame) -> DataFrame:
     """Store the holdout metrics of a scored candidate (class-1 probability as score)."""
     table = models.metrics(scored.withColumnRenamed("probability", "score"))
@@ -118,9 +132,8 @@ def record_metrics(store: FeatureStore, scored: DataFrame) -> DataFrame:
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select, fit and store a candidate model; returns its holdout metrics."""
     store, latest = _latest(spark, data_dir, "training-run")
-    model, holdout = fit_candidate(latest)
-    models.save_model(spark, model, f"{store.lake.root}/models/candidate")
-    return record_metrics(store, models.score(model, holdout, keep=["LoanID", "label"]))
+    train_candidate(store, latest)
+    return store.lake.read(CANDIDATE_METRICS)
 
 
 def predictions(model: models.TrainedModel, latest: DataFrame) -> DataFrame:
@@ -155,26 +168,81 @@ def prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lake.read(PREDICTIONS)
 
 
-def evaluation(spark: SparkSession, data_dir: str, latest: DataFrame, with_champion: bool = True) -> DataFrame:
-    """Candidate against production on the holdout, paired by LoanID."""
-    candidate, holdout = fit_candidate(latest, seed=SEED)
+def train_production(store: FeatureStore, latest: DataFrame) -> None:
+    """Fit and store a first production model, for feature stores that have none yet."""
+    model, _ = fit_candidate(latest, seed=PRODUCTION_SEED)
+    models.save_model(latest.sparkSession, model, model_path(store, PRODUCTION))
+
+
+def compare_stored(store: FeatureStore, latest: DataFrame) -> DataFrame:
+    """Load the stored candidate and production models, compare them on the holdout, paired by
+    LoanID, and store the outcome. Without a production model the candidate wins."""
+    spark = latest.sparkSession
+    holdout = labelled_features(latest, NUMERIC_FEATURES).where(models.holdout_flag("LoanID"))
+    candidate = models.load_model(spark, model_path(store, CANDIDATE))
     scored = models.score(candidate, holdout, keep=["LoanID", "label"]).withColumnRenamed("prediction", "challenger")
-    if with_champion:
-        production, _ = fit_candidate(latest, seed=PRODUCTION_SEED, chosen=candidate.features)
-        champion = models.score(production, holdout, keep=["LoanID"]).select(
-            "LoanID", F.col("prediction").alias("champion")
-        )
-        scored = scored.join(champion, on="LoanID", how="inner")
-    return models.compare(scored, "label", "champion" if with_champion else None, "challenger")
+    has_champion = fs.exists(spark, model_path(store, PRODUCTION))
+    if has_champion:
+        production = models.load_model(spark, model_path(store, PRODUCTION))
+        champion = models.score(production, holdout, keep=["LoanID"])
+        scored = scored.join(champion.select("LoanID", F.col("prediction").alias("champion")), on="LoanID")
+    comparison = models.compare(scored, "label", "champion" if has_champion else None, "challenger")
+    store.lake.overwrite(comparison, MODEL_COMPARISON, TableContract(comparison.schema))
+    return store.lake.read(MODEL_COMPARISON)
 
 
 def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a new candidate with the production model on the holdout."""
     store, latest = _latest(spark, data_dir, "evaluation-run")
-    comparison = evaluation(spark, data_dir, latest)
-    # The stored comparison marks the winner for whoever promotes models.
-    store.lake.overwrite(comparison, MODEL_COMPARISON, TableContract(comparison.schema))
-    return store.lake.read(MODEL_COMPARISON)
+    train_production(store, latest)
+    train_candidate(store, latest)
+    return compare_stored(store, latest)
+
+
+# -- promotion ----------------------------------------------------------------
+def store_staged_model(store: FeatureStore, rows: DataFrame, stage: str) -> None:
+    """Fit a classifier on labelled ``rows`` and store it under its stage; without rows there is none."""
+    if rows.isEmpty():
+        return
+    spark = rows.sparkSession
+    name = f"loans-{stage.lower()}"
+    models.save_model(spark, models.train_forest(rows, NUMERIC_FEATURES, "label", seed=SEED), model_path(store, name))
+    row = spark.createDataFrame([(name, stage)], "name string, stage string")
+    store.lake.upsert(row, MODEL_STAGES, TableContract(row.schema, primary_key=("name",)))
+
+
+def promote_better(store: FeatureStore, unseen: DataFrame) -> DataFrame:
+    """Load the stored models, score ``unseen`` labelled rows with each, and record their new stages.
+
+    The staged model replaces the production model if it is at least as accurate, or if there is none.
+    """
+    spark = unseen.sparkSession
+    stages = {r["stage"]: r["name"] for r in store.lake.read(MODEL_STAGES).where(F.col("stage").isin("Production", "Staging")).collect()}
+    found = {}
+    for stage, name in stages.items():
+        scored = models.score(models.load_model(spark, model_path(store, name)), unseen, keep=["LoanID", "label"])
+        found[stage] = models.accuracy(scored).first()
+    after = {stage: stage for stage in stages}
+    if "Staging" in found:
+        ours, theirs = found["Staging"]["accuracy"], found["Production"]["accuracy"] if "Production" in found else None
+        if "Production" not in found or (ours is not None and ours >= theirs):
+            after = {"Staging": "Production", "Production": "Archived"}
+    rows = [(name, stage, after[stage], found[stage]["rows"], found[stage]["accuracy"]) for stage, name in stages.items()]
+    result = spark.createDataFrame(rows, "name string, stage_before string, stage_after string, evaluated_loans long, accuracy double")
+    changed = result.select("name", F.col("stage_after").alias("stage"))
+    store.lake.upsert(changed, MODEL_STAGES, TableContract(changed.schema, primary_key=("name",)))
+    return result.drop("name")
+
+
+def promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a production model of loans issued before 2018 and a staged one of loans issued before
+    2019, compare both on loans issued in 2020 and make the winner the production model."""
+    store, latest = _latest(spark, data_dir, "promotion-run")
+    issued = jobs.typed_loans(spark, data_dir, ["LoanId", "LoanDate"]).withColumnRenamed("LoanId", "LoanID")
+    rows = cut_lineage(labelled_features(latest, NUMERIC_FEATURES).join(issued, "LoanID"))
+    store_staged_model(store, rows.where(F.col("LoanDate") < F.lit(dt.date(2018, 1, 1))), "Production")
+    store_staged_model(store, rows.where(F.col("LoanDate") < F.lit(dt.date(2019, 1, 1))), "Staging")
+    return promote_better(store, rows.where(F.year("LoanDate") == 2020))
 
 
 # -- drift --------------------------------------------------------------------
@@ -238,14 +306,18 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor(spark, data_dir)[1]
 
 
-def retraining_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On drift only, retrain and compare with production; otherwise stop."""
-    store, result = monitor(spark, data_dir)
-    is_drift = bool(result.first()["Is_Drift"])
+def retrain_on_drift(store: FeatureStore, latest: DataFrame, is_drift: bool) -> DataFrame:
+    """On drift, train and store a candidate and compare it with the production model; otherwise do nothing."""
     winner = None
     if is_drift:
-        latest = store.latest(FT.LOANS)
-        winner = evaluation(spark, data_dir, latest).first()["winner"]
-    return spark.createDataFrame(
-        [(is_drift, is_drift, winner)], "Is_Drift boolean, retrained boolean, winner string"
-    )
+        if not fs.exists(latest.sparkSession, model_path(store, PRODUCTION)):
+            train_production(store, latest)
+        train_candidate(store, latest)
+        winner = compare_stored(store, latest).first()["winner"]
+    return latest.sparkSession.createDataFrame([(is_drift, is_drift, winner)], "Is_Drift boolean, retrained boolean, winner string")
+
+
+def retraining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for drift, log the verdict, and retrain only if there is any."""
+    store, result = monitor(spark, data_dir)
+    return retrain_on_drift(store, store.latest(FT.LOANS), bool(result.first()["Is_Drift"]))
