@@ -86,7 +86,7 @@ def prepared_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         _joined(spark, data_dir).select("LoanID", "Date", "InterestRepayment", "LoanDate", "MaturityDate_Original")
     )
     loans = jobs.typed_loans(spark, data_dir, FT.STATIC_LOAN_COLUMNS)
-    return joined, FT.labelled_loans(loans, FT.labels(joined))
+    return joined, cut_lineage(FT.labelled_loans(loans, FT.labels(joined)))
 
 
 def run_features(
