@@ -276,17 +276,26 @@ def loans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- further reports -----------------------------------------------------------
-def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per loan and calendar month of payment: principal and interest paid, the
-    scheduled monthly payment and the share of it that was paid. Partial payers
-    show up here months before a 90-day gap appears."""
-    rows = joined_rows(spark, data_dir, ["LoanId", "MonthlyPayment"])
-    paid = rows.groupBy("LoanID", F.trunc("Date", "month").alias("month")).agg(
-        F.sum(F.coalesce("PrincipalRepayment", F.lit(0.0)) + F.coalesce("InterestRepayment", F.lit(0.0))).alias("paid"),
+def schedule_adherence(spark: SparkSession, data_dir: str, last_month: dt.date = dt.date(2021, 12, 1)) -> DataFrame:
+    """Per loan and calendar month from its first payment on: principal and interest
+    paid, the scheduled monthly payment and the share of it that was paid. Months
+    without a payment count too, up to ``last_month`` or a repaid loan's last payment.
+    Partial payers show up here months before a 90-day gap appears."""
+    rows = joined_rows(spark, data_dir, ["LoanId", "MonthlyPayment", "Status"])
+    paid = rows.groupBy("LoanID", F.trunc("Date", "month").alias("paid_month")).agg(
+        F.sum(F.coalesce("PrincipalRepayment", F.lit(0.0)) + F.coalesce("InterestRepayment", F.lit(0.0))).alias("amount"),
         F.min("MonthlyPayment").alias("scheduled"),
+        F.min("Status").alias("status"),
     )
+    following = F.lead("paid_month").over(Window.partitionBy("LoanID").orderBy("paid_month"))
+    end = F.when(F.col("status") == "Repaid", F.col("paid_month")).otherwise(F.greatest("paid_month", F.lit(last_month)))
+    until = F.coalesce(F.add_months(following, -1), end)
+    months = paid.withColumn("until", until).withColumn(
+        "month", F.explode(F.sequence("paid_month", "until", F.expr("interval 1 month")))
+    )
+    months = months.withColumn("paid", F.when(F.col("month") == F.col("paid_month"), F.col("amount")).otherwise(0.0))
     share = F.when(F.col("scheduled") > 0, F.col("paid") / F.col("scheduled"))
-    return paid.select("LoanID", "month", "paid", "scheduled", share.alias("paid_share"))
+    return months.select("LoanID", "month", "paid", "scheduled", share.alias("paid_share"))
 
 
 def outstanding_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
