@@ -32,6 +32,7 @@ PERCENT = 75
 FRAGMENTS = 8
 _CELL_BITS = 20
 _CELL_PARTS = 64
+_FREQUENT = 1024
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,13 +178,25 @@ def _sizes_match(n_a: str, n_b: str, percent: int) -> Column:
 
 
 def _shared_shingles(leading: DataFrame) -> DataFrame:
-    """The leading shingles that several classes have, each with its hub: the class in which it stands earliest."""
-    group = Window.partitionBy("shingle")
+    """The leading shingles that several classes have, each with its hub: the class in which it stands earliest.
+
+    Rare shingles are grouped by a window. The rows of frequent ones, known by the count that begins their
+    number, are spread over all tasks; their hubs come from a grouped minimum and a join.
+    """
+    frequent = F.shiftright("shingle", 47) >= _FREQUENT
+    group = Window.partitionBy("shingle", F.when(frequent, F.col("id")))
     hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"), F.col("place"))).over(group)
-    return (
+    several = F.col("last") != F.col("least")
+    seen = (
         leading.withColumns({"hub": hub, "last": F.max("id").over(group), "least": F.min("id").over(group)})
-        .where(F.col("last") != F.col("least"))
-        .select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.place").alias("place_hub"))
+        .where(frequent | several).select("shingle", "id", "n", "place", "hub")
+    )
+    seen = store(seen, "leading-shingles")
+    spread = seen.where(frequent)
+    hubs = spread.groupBy("shingle").agg(F.min("hub").alias("hub"), F.max("id").alias("last"), F.min("id").alias("least")).where(several)
+    joined = spread.drop("hub").join(hubs.select("shingle", "hub"), "shingle")
+    return seen.where(~frequent).unionByName(joined).select(
+        "shingle", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.place").alias("place_hub")
     )
 
 
@@ -193,18 +206,11 @@ def _open_pairs(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     Of two components that share a shingle one is not its hub's, so pairing the classes outside the hub's
     component with all others finds every pair, without pairing the hub's component with itself.
     """
-    group = Window.partitionBy("shingle")
     component = found.select(F.col("node").alias("id"), "component")
-    placed = (
-        shared.select("shingle", "id", "n", "place").join(component, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .withColumns({
-            "hub_component": F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("component"))).over(group)["component"],
-            "last": F.max("component").over(group), "least": F.min("component").over(group),
-        })
-        .where(F.col("last") != F.col("least")).drop("last", "least")
-    )
-    placed = cut_lineage(placed)
+    placed = shared.select("shingle", "id", "n", "place").join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("component")))["component"]
+    split = placed.groupBy("shingle").agg(hub.alias("hub_component"), F.max("component").alias("last"), F.min("component").alias("least"))
+    placed = cut_lineage(placed.join(split.where("last != least").select("shingle", "hub_component"), "shingle"))
     side = lambda rows, x: rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "place", "component")))
     left, right = side(placed.where("component != hub_component"), "a"), side(placed, "b")
     apart = (F.col("component_a") != F.col("component_b")) & _can_match("n_a", "n_b", "place_a", "place_b", percent) & _sizes_match("n_a", "n_b", percent)
@@ -243,7 +249,7 @@ def group_near_duplicates(
     digest = ["n", "low", "high"]
     classes = filled.groupBy(*digest).agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n_equal"))
     leading = _leading_shingles(texts, classes.select(F.col("class").alias("id")), shingle_words, percent, sent)
-    shared = store(_shared_shingles(leading), "shared-shingles")
+    shared = _shared_shingles(leading)
 
     # Each class and the hub that most of its shingles point to, if these promise enough; other pairs stay open.
     near = shared.where((F.col("id") != F.col("hub")) & _sizes_match("n", "n_hub", percent)).select(
