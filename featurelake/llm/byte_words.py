@@ -120,8 +120,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
     heads = offsets[:-1][np.diff(offsets) > 0]
     begins[heads] = inside[heads]
     places = np.flatnonzero(begins)
-    kept = np.cumsum(inside)
-    starts = kept[places] - 1 if len(places) else np.zeros(0, np.int64)
+    kept = np.cumsum(inside, dtype=np.int32)  # a text has less than 2 GB
+    starts = kept[places].astype(np.int64) - 1
     total = int(kept[-1]) if len(kept) else 0
     return Words(data[inside], np.append(starts, total), places, np.searchsorted(places, offsets))
 

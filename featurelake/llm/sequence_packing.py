@@ -70,7 +70,8 @@ def token_ids(data: np.ndarray, offsets: np.ndarray, tokenizer_path: str) -> tup
     tokenizer, table = _tokenizer(tokenizer_path)
     lowered = LOWER[data]
     words = split_words(lowered, offsets)
-    inside = np.cumsum(np.concatenate([[0], NOT_SPACE[lowered]]))
+    inside = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(NOT_SPACE[lowered], dtype=np.int32, out=inside[1:])
     cuts = np.flatnonzero(_cut_marks(lowered))
     starts = np.union1d(words.offsets[:-1], inside[cuts])
     numbers = table.lookup(binary_array(words.data, np.append(starts, len(words.data))))
