@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import LOWER, Words, split_words, sums_by_row, text_blocks
+from featurelake.llm.byte_words import LOWER, Words, split_words, sums_by_row, text_blocks, use_small_batches
 
 WINDOW_WORDS = 10
 BLOCK_ITEM_BYTES = 16 << 20
@@ -161,6 +161,7 @@ def find_benchmark_passages(
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_ITEM_BYTES
+    use_small_batches(documents.sparkSession)
     marked = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<long>").alias("hit_words"), F.array().cast("array<string>").alias("items"),

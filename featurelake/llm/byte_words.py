@@ -13,10 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 3 << 19
 TABLE_BLOCK_BYTES = 3 << 20  # for operators that look words up in a WordTable, which costs the same for any block
 
+BATCH_BYTES = 12 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITESPACE = b" \t\n\v\f\r"
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[list(WHITESPACE)] = False
@@ -32,6 +36,15 @@ def lower_ascii() -> np.ndarray:
 LOWER = lower_ascii()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    A task holds each batch several times, in the JVM and in Python, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_blocks(
     batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from featurelake.llm.byte_words import LOWER, mix, split_words, text_blocks, window_hashes
+from featurelake.llm.byte_words import LOWER, mix, split_words, text_blocks, use_small_batches, window_hashes
 from featurelake.llm.components import connected_components
 from featurelake.llm.listed_ids import listed_texts
 from featurelake.llm.stored import store
@@ -241,6 +241,7 @@ def group_near_duplicates(
     Rows without an id are left alone, with a null component. Hashes stand for shingles: of 47 bits to find candidates,
     of 35 bits to compare two documents.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     context = documents.sparkSession.sparkContext
     sent = context.broadcast(shingle_frequencies(texts, shingle_words))

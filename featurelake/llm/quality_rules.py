@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import NOT_SPACE, segment_hashes, split_words, sums_by_row, text_blocks, window_hashes
+from featurelake.llm.byte_words import NOT_SPACE, segment_hashes, split_words, sums_by_row, text_blocks, use_small_batches, window_hashes
 from featurelake.session import cut_lineage
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -82,6 +82,7 @@ def measure_texts(documents: DataFrame, id_column: str, host_column: str, text_c
 
     A null text has no words. Hashes of 64 bits stand for lines and triples within one text.
     """
+    use_small_batches(documents.sparkSession)
     columns = documents.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in columns.schema}
     schema = f"id {kinds['id']}, host {kinds['host']}, {MEASURES}"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import mix, text_blocks
+from featurelake.llm.byte_words import mix, text_blocks, use_small_batches
 from featurelake.llm.stored import store
 
 PASSAGE_BYTES = 200
@@ -261,6 +261,7 @@ def remove_repeated_passages(
     be unique: rows that repeat an id lose each other's spans too. Rows without an id are kept whole, but
     count as places where a passage occurs.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     span = F.struct("begin", "end")
     spans = _repeated_spans(texts, length).groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("spans"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import LOWER, NOT_SPACE, TABLE_BLOCK_BYTES, WordTable, binary_array, split_words, text_blocks
+from featurelake.llm.byte_words import LOWER, NOT_SPACE, TABLE_BLOCK_BYTES, WordTable, binary_array, split_words, text_blocks, use_small_batches
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -114,6 +114,7 @@ def pack_documents(
     """
     if longest & (longest - 1):
         raise ValueError("longest must be a power of two")
+    use_small_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.byte_words import TABLE_BLOCK_BYTES, WordTable, binary_array, sums_by_row, text_blocks
+from featurelake.llm.byte_words import TABLE_BLOCK_BYTES, WordTable, binary_array, sums_by_row, text_blocks, use_small_batches
 
 PIECES_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -107,6 +107,7 @@ def count_tokens(
     so ids may repeat or be null.
     """
     plain = F.translate(text_column, SPACE_MARK, " ")  # a text's own space mark counts as a space
+    use_small_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), plain.alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
