@@ -1,7 +1,7 @@
 """Words, lines and hashes of many texts at once, as NumPy arrays over UTF-8 bytes.
 
 The operators run inside ``mapInArrow``. Each Arrow batch is cut into blocks of a
-few megabytes of text, so that a task's memory does not follow the batch size;
+megabyte or so of text, so that a task's memory does not follow the batch size;
 only a single text longer than a block makes a larger one.
 """
 
@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 3 << 19
-TABLE_BLOCK_BYTES = 3 << 20  # for operators that look words up in a WordTable, which costs the same for any block
+BLOCK_BYTES = 3 << 18
+TABLE_BLOCK_BYTES = 3 << 19  # for operators that look words up in a WordTable, which costs the same for any block
 
 BATCH_BYTES = 12 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

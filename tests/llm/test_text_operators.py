@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer, models
 
+from featurelake.llm import near_duplicates
 from featurelake.llm.benchmark_search import find_benchmark_passages
 from featurelake.llm.chat_format import format_conversations, formatted_text, parse_turns
 from featurelake.llm.near_duplicates import group_near_duplicates
@@ -66,7 +67,9 @@ def test_quality_measures(documents, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
-def test_near_duplicates(documents):
+@pytest.mark.parametrize("frequent", [1, 1024])
+def test_near_duplicates(documents, monkeypatch, frequent):
+    monkeypatch.setattr(near_duplicates, "_FREQUENT", frequent)
     groups = {r["doc_id"]: r["component_id"] for r in group_near_duplicates(documents).collect()}
     assert groups == {i: {4: 3, 6: 5, 7: 5}.get(i, i) for i in range(14)}
 
