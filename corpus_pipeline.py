@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. ``run`` writes every
 stage's result as Parquet to the folder that the cluster shares and reads it again.
+
+Document ids may repeat or be null. The first stage numbers the rows, and all stages tell
+documents apart by that ``row_id``.
 """
 
 from __future__ import annotations
@@ -20,34 +23,40 @@ from featurelake.llm.stored import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Ids are unique; a row without one is dropped."""
-    kept = judge_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, with their ``row_id``."""
+    # Stored, since a second reading could number the rows differently.
+    docs = store(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+    kept = judge_documents(docs, "row_id").where("kept").select("row_id")
+    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    others = group_near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document of smallest id in each group of near-duplicates; one without an id only if no other has one."""
+    groups = group_near_duplicates(docs, "row_id").select("row_id", "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))["row_id"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_id")).select("row_id")
+    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that occur elsewhere; a document of nothing else stays, empty."""
-    cleaned = kept_text(remove_repeated_passages(docs))
-    rest = docs.drop("text", "n_chars").join(cleaned, "doc_id")
+    cleaned = kept_text(remove_repeated_passages(docs, "row_id"), "row_id")
+    rest = docs.drop("text", "n_chars").join(cleaned, "row_id")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten words in a row of any benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    copies = found.where(F.size("hit_words") > 0).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_id")
+    copies = found.where(F.size("hit_words") > 0).select("row_id")
+    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of power-of-two lengths."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    named = docs.select(F.struct("doc_id", "row_id").alias("document"), "text")
+    packed = pack_documents(named, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "document")
+    return packed.select("document.doc_id", *packed.columns[1:], "document.row_id")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from featurelake.llm import near_duplicates
 from featurelake.llm.benchmark_search import find_benchmark_passages
 from featurelake.llm.chat_format import format_conversations, formatted_text, parse_turns
@@ -144,6 +145,21 @@ def test_archive_round_trip(spark):
     assert {r["page_id"]: r["payload"].decode() for r in original_records(spark, path).collect()} == {i: h or "" for i, _, h in pages}
 
 
+def test_pipeline_keeps_rows_with_repeated_or_null_ids(spark):
+    a, b, c, d = (" ".join(prose(i, 120)) for i in range(20, 24))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, d)]
+    path = run_dir(spark, "pipeline-test")
+    table = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    table.write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([("x", "not there at all")], "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, path).orderBy("row_id", "start").collect()
+    tokenizer, found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)), {}
+    for row in packed:
+        found.setdefault((row["row_id"], row["doc_id"]), []).extend(row["token_ids"])
+    expected = [(str(i), [*tokenizer.encode(t, add_special_tokens=False).ids, 2]) for i, t in [(1, a), (2, b), (2, c), (None, d)]]
+    assert sorted((str(i), ids) for (_, i), ids in found.items()) == sorted(expected)
+
+
 @pytest.mark.parametrize("operator", [judge_documents, group_near_duplicates, remove_repeated_passages, find_shared_passages])
 def test_empty_table(empty, operator):
     assert operator(empty).count() == 0
