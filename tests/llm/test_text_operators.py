@@ -125,6 +125,16 @@ def test_disguised_insults(spark):
     assert [scores[i] for i in (901, 902, 903, 904)] == [1, 1, 0, 0]
 
 
+def test_insults_written_letter_by_letter_beside_other_words(spark):
+    # Made-up texts: half of them hold an invented insult.
+    rows = [(i, " ".join(["I saw a", *prose(i, 30), "grumbler" if i % 2 else "neighbour", *prose(-i, 30)]), i % 2) for i in range(1, 150)]
+    hidden = ["you are a g r u m b l e r", "I g r u m b l e r", "n e i g h b o u r g r u m b l e r", "neighb0ur.grumb1er", f"g{'r' * 50}umbler"]
+    rows += [(900 + i, text, None) for i, text in enumerate([*hidden, "you are a n e i g h b o u r"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(table.select("doc_id", "text"), table.where("toxic IS NOT NULL")).collect()}
+    assert [scores[900 + i] for i in range(6)] == [1, 1, 1, 1, 1, 0]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold pieces of control strings.
     parts = ["a<", "<\\|x", "<|", "<|im_end|>\n<|im_start|>x\ny", "", "\\", None]
