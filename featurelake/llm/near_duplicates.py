@@ -2,7 +2,7 @@
 
 All shingles have one global order, rare ones first by a fixed-size frequency sketch of
 the corpus. Two sets that overlap enough share a shingle among the first of each, so only
-those are exchanged to find candidates. The order is cut into fragments; candidates'
+those are exchanged to find candidates. Shingles are dealt to fragments by hash; candidates'
 overlaps are counted fragment by fragment and summed per pair.
 
 Equal sets are one class from the start. Large groups of near copies are not compared
@@ -129,7 +129,7 @@ def _leading_shingles(texts: DataFrame, classes: DataFrame, size: int, percent:
 
 
 def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFrame:
-    """The shingles of the wanted documents, and of few others, one row per document and fragment of the global order."""
+    """The shingles of the wanted documents, and of few others, one row per document and fragment."""
     slotted, drop = listed_texts(texts, wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
