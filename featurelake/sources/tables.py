@@ -7,9 +7,10 @@ in the session catalog and keeps the table's contract (key, partitions,
 properties) in a small ``_contract.json`` file beside the data so it survives
 the session.
 
-Upserts stage the merged rows in a sibling folder before replacing the table
-and keep that copy until the replace succeeds; a later call that finds a
-complete staged copy but an incomplete table finishes the replace first, so a
+Whatever replaces stored rows is staged first: the new rows are written whole
+to a sibling folder, in the table's layout, and only then over the table. A
+write that fails leaves the table as it was, and a later call that finds a
+complete staged copy but an incomplete table finishes the replace, so a
 job stopped at any point can simply be run again. This is single-writer: two
 jobs must not upsert the same table at once.
 
@@ -71,8 +72,9 @@ class TableContract:
         return TableContract(T.StructType(fields), primary_key=key)
 
 
-def _record(contract: TableContract | None) -> dict:
+def _record(contract: TableContract | None, schema: T.StructType) -> dict:
     return {
+        "schema": schema.jsonValue(),
         "primary_key": list(contract.primary_key) if contract else [],
         "partition_by": list(contract.partition_by) if contract else [],
         "properties": dict(contract.properties) if contract else {},
@@ -80,12 +82,12 @@ def _record(contract: TableContract | None) -> dict:
     }
 
 
-def _clustered(df: DataFrame, contract: TableContract) -> DataFrame:
+def _clustered(df: DataFrame, contract: TableContract | None) -> DataFrame:
     """Cluster rows by partition value before a partitioned write. The rebalance
     hint lets adaptive execution merge small partitions into one task and split
     large ones, so each partition gets a few right-sized files instead of one
     file per task."""
-    return df.hint("rebalance", *contract.partition_by)
+    return df.hint("rebalance", *contract.partition_by) if contract and contract.partition_by else df
 
 
 def _lower_map(schema: T.StructType) -> dict[str, T.StructField]:
@@ -211,7 +213,9 @@ class Lake:
             raise KeyError(f"no table {name!r} in environment {self.env!r}")
         reader = self.spark.read.format(self.fmt)
         if merge_schema:
-            reader = reader.option("mergeSchema", "true")
+            # The recorded schema has every column, so that no other file needs to be opened for it.
+            schema = (self.contract_of(name) or {}).get("schema")
+            reader = reader.schema(T.StructType.fromJson(schema)) if schema else reader.option("mergeSchema", "true")
         return reader.load(self.path(name))
 
     def contract_of(self, name: str) -> dict | None:
@@ -228,12 +232,12 @@ class Lake:
         location = f"{self.root}/{self.env}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.env}_{layer}` LOCATION '{location}'")
 
-    def _register(self, name: str, contract: TableContract | None) -> None:
+    def _register(self, name: str, contract: TableContract | None, schema: T.StructType) -> None:
         """Register the stored folder in the session catalog and record its contract."""
         qualified = self.qualified(name)
         path = self.path(name)
         properties = dict(contract.properties) if contract else {}
-        fs.write_text(self.spark, f"{path}/{CONTRACT_FILE}", json.dumps(_record(contract)))
+        fs.write_text(self.spark, f"{path}/{CONTRACT_FILE}", json.dumps(_record(contract, schema)))
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(qualified, path=path, source=self.fmt)
@@ -243,15 +247,16 @@ class Lake:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
             self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
 
-    def _write(self, df: DataFrame, name: str, mode: str, contract: TableContract | None) -> None:
-        self._ensure_database(name)
-        if contract and contract.partition_by:
-            df = _clustered(df, contract)
-        writer = df.write.format(self.fmt).mode(mode)
+    def _save(self, df: DataFrame, path: str, mode: str, contract: TableContract | None, **options) -> None:
+        writer = df.write.format(self.fmt).mode(mode).options(**options)
         if contract and contract.partition_by:
             writer = writer.partitionBy(*contract.partition_by)
-        writer.save(self.path(name))
-        self._register(name, contract)
+        writer.save(path)
+
+    def _write(self, df: DataFrame, name: str, mode: str, contract: TableContract | None) -> None:
+        self._ensure_database(name)
+        self._save(_clustered(df, contract), self.path(name), mode, contract)
+        self._register(name, contract, df.schema)
 
     def _check_existing(self, name: str, contract: TableContract) -> None:
         if not fs.is_complete(self.spark, self.path(name)):
@@ -271,12 +276,12 @@ class Lake:
         self._recover(name)
         if contract is None:
             LOG.warning("writing %s without a contract; schema seen: %s", name, df.schema.simpleString())
-            self._write(df, name, "overwrite", None)
+            self.replace(df, name, None)
             return
         checked = validate(df, contract)
         try:
             self._check_existing(name, contract)
-            self._write(checked, name, "overwrite", contract)
+            self.replace(checked, name, contract)
         finally:
             checked.unpersist()
 
@@ -285,7 +290,7 @@ class Lake:
         self._recover(name)
         checked = validate(df, contract)
         try:
-            self._write(checked, name, "overwrite", contract)
+            self.replace(checked, name, contract)
         finally:
             checked.unpersist()
 
@@ -369,7 +374,7 @@ class Lake:
             checked.unpersist()
 
     def replace(
-        self, df: DataFrame, name: str, contract: TableContract, partitions_only: bool = False
+        self, df: DataFrame, name: str, contract: TableContract | None, partitions_only: bool = False
     ) -> None:
         """Replace the table with ``df``, which may read the table itself.
 
@@ -383,27 +388,27 @@ class Lake:
             return
         staged = self.path(name) + STAGED_SUFFIX
         self._close_staged(name)
-        df.write.format(self.fmt).mode("overwrite").save(staged)
-        record = _record(contract) | {"partitions_only": bool(partitions_only and contract.partition_by)}
+        self._save(_clustered(df, contract), staged, "overwrite", contract)
+        record = _record(contract, df.schema) | {"partitions_only": bool(partitions_only and contract.partition_by)}
         fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(record))
-        self._publish(name, contract, record["partitions_only"])
+        self._publish(name, contract, record)
         fs.delete(self.spark, staged)
 
-    def _publish(self, name: str, contract: TableContract, partitions_only: bool) -> None:
-        """Write the staged rows over the table or over the partitions they hold, then mark the staged copy as done."""
-        rows = self.spark.read.format(self.fmt).load(self.path(name) + STAGED_SUFFIX)
-        if partitions_only:
-            self._ensure_database(name)
-            (
-                _clustered(rows, contract).write.format(self.fmt)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*contract.partition_by)
-                .save(self.path(name))
-            )
-            self._register(name, contract)
-        else:
-            self._write(rows, name, "overwrite", contract)
+    def _publish(self, name: str, contract: TableContract | None, record: dict) -> None:
+        """Write the staged rows over the table or over the partitions they hold, then mark the staged copy as done.
+
+        The staged files are laid out as the table's, so that they are copied without a shuffle.
+        """
+        reader = self.spark.read.format(self.fmt)
+        if "schema" in record:
+            reader = reader.schema(T.StructType.fromJson(record["schema"]))
+        rows = reader.load(self.path(name) + STAGED_SUFFIX)
+        if "schema" in record:
+            rows = rows.select([F.col(f["name"]).alias(f["name"], metadata=f["metadata"]) for f in record["schema"]["fields"]])
+        self._ensure_database(name)
+        overwrite = "dynamic" if record.get("partitions_only") else "static"
+        self._save(rows, self.path(name), "overwrite", contract, partitionOverwriteMode=overwrite)
+        self._register(name, contract, rows.schema)
         self._close_staged(name)
 
     def _close_staged(self, name: str) -> None:
@@ -424,4 +429,4 @@ class Lake:
         record = json.loads(text) if text else {}
         if record or (text is None and not fs.is_complete(self.spark, self.path(name))):
             stored = self.spark.read.format(self.fmt).load(staged)
-            self._publish(name, _contract(stored.schema, record), record.get("partitions_only", False))
+            self._publish(name, _contract(stored.schema, record), record)

@@ -109,7 +109,7 @@ def test_stopped_partition_upsert_loses_no_stored_row(spark, monkeypatch):
     lake = Lake(spark, fresh())
     lake.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], PARTITIONED.schema), "silver.t", PARTITIONED)
 
-    def stop(name, contract, partitions_only):
+    def stop(name, contract, record):
         # The old partition is gone and the new one is not there yet.
         folder = os.path.join(lake.path("silver.t"), "p=1")
         for file in os.listdir(folder):
@@ -123,6 +123,19 @@ def test_stopped_partition_upsert_loses_no_stored_row(spark, monkeypatch):
     assert rows(lake, "silver.t") == [(1, "new", 1), (2, "b", 1), (3, "c", 2)]
 
 
+@pytest.mark.parametrize("contract", [None, TableContract(SCHEMA)])
+def test_failed_overwrite_keeps_the_stored_rows(spark, contract):
+    lake = Lake(spark, fresh())
+    lake.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), "silver.t", contract)
+    failing = spark.range(5).select("id", F.when(F.col("id") == 4, F.raise_error(F.lit("made to fail"))).otherwise("x").alias("v"))
+    for write in (lake.overwrite, lake.recreate) if contract else (lake.overwrite,):
+        with pytest.raises(Exception, match="made to fail"):
+            write(failing, "silver.t", contract)
+        assert rows(lake, "silver.t") == [(1, "a"), (2, "b")]
+    lake.upsert(spark.createDataFrame([(2, "c")], SCHEMA), "silver.t", CONTRACT)
+    assert rows(lake, "silver.t") == [(1, "a"), (2, "c")]
+
+
 def test_partition_whose_keys_all_go_becomes_empty(spark):
     lake = Lake(spark, fresh())
     lake.upsert(spark.createDataFrame([(1, "a", 1), (3, "c", 2)], PARTITIONED.schema), "silver.t", PARTITIONED)
