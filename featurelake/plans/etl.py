@@ -15,10 +15,12 @@ from featurelake.plans import loans as L
 from featurelake.plans.schemas import (
     JOINED_CONTRACT,
     LOANS_CONTRACT,
+    RAW_LOAN_SCHEMA,
     RAW_REPAYMENT_SCHEMA,
     STORED_REPAYMENTS_CONTRACT,
 )
-from featurelake.sources.files import read_csv_inferred, read_csv_schema, read_dataset
+from featurelake.sources.csv_records import read_csv_records
+from featurelake.sources.files import read_dataset
 from featurelake.sources.tables import Lake, TableContract
 
 RAW_LOANS = "bronze.tbl_loans"
@@ -31,16 +33,16 @@ JOINED = "silver.tbl_joined_loans_and_repayments"
 
 
 def read_loan_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Delivered loan export files: CSV with a header (types inferred), or a columnar format."""
+    """Delivered loan export files, in their delivered types: CSV with header lines, or a columnar format."""
     if fmt == "csv":
-        return read_csv_inferred(spark, path)
+        return read_csv_records(spark, path, RAW_LOAN_SCHEMA)
     return read_dataset(spark, path, fmt)
 
 
 def read_repayment_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Delivered repayment export files against the declared six-column schema."""
     if fmt == "csv":
-        return read_csv_schema(spark, path, RAW_REPAYMENT_SCHEMA)
+        return read_csv_records(spark, path, RAW_REPAYMENT_SCHEMA)
     cols = [F.col(f.name).cast(f.dataType) for f in RAW_REPAYMENT_SCHEMA.fields]
     return read_dataset(spark, path, fmt).select(*cols)
 

@@ -8,12 +8,11 @@ replaces the target, ``ignore`` leaves an existing target alone and
 
 from __future__ import annotations
 
-import csv
-import io
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,68 +89,33 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
     raise TypeError(f"unsupported column type for zipped CSV: {field.dataType}")
 
 
-def _convert(text: str, field: T.StructField):
-    if text == "":
-        return None
-    if isinstance(field.dataType, T.StringType):
-        return text
-    if isinstance(field.dataType, T.DoubleType):
-        return float(text)
-    if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-        return int(text)
-    if isinstance(field.dataType, T.BooleanType):
-        return text.lower() == "true"
-    raise TypeError(field.dataType)
-
-
-def _zip_members_to_batches(
-    batches: Iterator[pa.RecordBatch], schema: T.StructType, batch_rows: int
-) -> Iterator[pa.RecordBatch]:
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f)) for f in schema.fields])
-    names = [f.name for f in schema.fields]
+def _zip_members_to_batches(batches: Iterator[pa.RecordBatch], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    types = {f.name: _arrow_type(f) for f in schema.fields}
+    parsing = pa_csv.ParseOptions(newlines_in_values=True)
+    converting = pa_csv.ConvertOptions(
+        column_types=types, include_columns=list(types), include_missing_columns=True, null_values=[""], strings_can_be_null=True
+    )
     for batch in batches:
-        for content in batch.column("content").to_pylist():
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for content in batch.column("content"):
+            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
                 for member in archive.infolist():
-                    if member.is_dir() or not member.filename.lower().endswith(".csv"):
-                        continue
-                    with archive.open(member) as raw:
-                        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        position = {name: i for i, name in enumerate(header)}
-                        columns: list[list] = [[] for _ in names]
-                        for record in reader:
-                            for j, field in enumerate(schema.fields):
-                                i = position.get(field.name)
-                                value = record[i] if i is not None and i < len(record) else ""
-                                columns[j].append(_convert(value, field))
-                            if len(columns[0]) >= batch_rows:
-                                yield pa.RecordBatch.from_arrays(
-                                    [pa.array(c, type=t.type) for c, t in zip(columns, arrow_schema)],
-                                    schema=arrow_schema,
-                                )
-                                columns = [[] for _ in names]
-                        if columns[0]:
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array(c, type=t.type) for c, t in zip(columns, arrow_schema)],
-                                schema=arrow_schema,
-                            )
+                    if member.file_size and member.filename.lower().endswith(".csv"):
+                        with archive.open(member) as raw:
+                            yield from pa_csv.open_csv(raw, parse_options=parsing, convert_options=converting)
 
 
 def read_zipped_csv(
     spark: SparkSession,
     path_glob: str,
     schema: T.StructType,
-    batch_rows: int = 10_000,
 ) -> DataFrame:
     """Rows of every CSV member of every ZIP archive matching ``path_glob``.
 
     Each archive is one ``binaryFile`` row; ``mapInArrow`` streams its members
     in Arrow batches, so archives are read in parallel and no member is held
     whole in memory. Members that are not ``.csv`` are skipped; the header
-    line of each member names its columns.
+    line of each member names its columns, blank lines are no rows and empty
+    fields are null.
     """
     archives = (
         spark.read.format("binaryFile")
@@ -162,5 +126,5 @@ def read_zipped_csv(
     # An archive cannot be split; Spark packs small archives into one task and
     # gives large ones their own, so the work spreads across archives.
     return archives.mapInArrow(
-        lambda batches: _zip_members_to_batches(batches, schema, batch_rows), schema
+        lambda batches: _zip_members_to_batches(batches, schema), schema
     )

@@ -5,7 +5,10 @@ import os
 import tempfile
 
 from featurelake.plans import etl, jobs
+from featurelake.plans.reference_sql import reference_sql
+from featurelake.sources import files
 from featurelake.sources.tables import Lake
+from tests.compare import assert_same
 
 
 def _tables(lake):
@@ -29,3 +32,17 @@ def test_restarted_load_equals_clean_load(spark, sf0001):
 
     assert _tables(restarted) == _tables(clean)
     assert restarted.read(etl.JOINED).columns == clean.read(etl.JOINED).columns
+
+
+def test_load_from_csv_files(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    delivered = {"loans": spark.read.parquet(f"{odd}/loan_export.parquet"), "repayments": spark.read.parquet(f"{odd}/repayment_export.parquet")}
+    for name, rows in delivered.items():
+        files.write_csv(rows.repartition(2), str(tmp_path / name), "overwrite")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    joined = etl.run_etl(lake, etl.read_loan_files(spark, str(tmp_path / "loans")), etl.read_repayment_files(spark, str(tmp_path / "repayments")))
+    assert_same(joined, odd, reference_sql("joined_loans_repayments"))
+    for table, name in ((etl.RAW_LOANS, "loans"), (etl.RAW_REPAYMENTS, "repayments")):
+        stored = lake.read(table)
+        assert stored.schema.simpleString() == delivered[name].schema.simpleString()
+        assert stored.exceptAll(delivered[name]).isEmpty() and stored.count() == delivered[name].count()
