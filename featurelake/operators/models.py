@@ -133,17 +133,17 @@ def false_negative_rate(label: Column, prediction: Column) -> Column:
     return F.try_divide(F.count_if((label == 1) & (prediction == 0)), F.count_if(label == 1))
 
 
-def roc_auc(df: DataFrame, label: str = "label", score_column: str = "score") -> DataFrame:
-    """One row ``roc_auc``: probability that a random positive scores higher than
-    a random negative, ties counting one half; null without both classes."""
-    counts = df.groupBy(F.col(score_column).cast("double").alias("__s")).agg(
+def roc_auc(df: DataFrame, label: str = "label", score_column: str = "score", by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc``, in one row or one for each group ``by``: probability that a random positive scores
+    higher than a random negative, ties counting one half; null without both classes."""
+    counts = df.groupBy(*by, F.col(score_column).cast("double").alias("__s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    cum = running_sums(counts, [], "__s", ["neg"])
+    cum = running_sums(counts, by, "__s", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     won = F.sum(F.col("pos") * (below + F.lit(0.5) * F.col("neg")))
-    stats = cum.agg(won.alias("won"), F.sum("pos").alias("P"), F.max("total_neg").alias("N"))
-    return stats.select(F.try_divide(F.col("won"), F.col("P") * F.col("N")).alias("roc_auc"))
+    stats = cum.groupBy(*by).agg(won.alias("won"), F.sum("pos").alias("P"), F.max("total_neg").alias("N"))
+    return stats.select(*by, F.try_divide(F.col("won"), F.col("P") * F.col("N")).alias("roc_auc"))
 
 
 def metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", score_column: str = "score") -> DataFrame:

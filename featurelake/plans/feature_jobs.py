@@ -121,10 +121,15 @@ def two_runs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_runs_store(spark: SparkSession, data_dir: str) -> FeatureStore:
     store = new_store(spark, "two-runs")
+    two_runs(store, spark, data_dir)
+    return store
+
+
+def two_runs(store: FeatureStore, spark: SparkSession, data_dir: str) -> None:
+    """Feature runs for 2021-12-30 and 2021-12-31."""
     inputs = prepared_inputs(spark, data_dir)
     run_features(store, spark, data_dir, PREVIOUS_RUN_DATE, inputs)
     run_features(store, spark, data_dir, RUN_DATE, inputs)
-    return store
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:

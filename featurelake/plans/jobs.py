@@ -127,9 +127,12 @@ def defaults_rows(spark: SparkSession, data_dir: str, base_year: int = 2015) ->
 def defaults_table(spark: SparkSession, data_dir: str, base_year: int = 2015) -> DataFrame:
     """Loans defaulted since ``base_year`` upserted into the month-partitioned defaults table."""
     lake = new_lake(spark, "defaults")
-    contract = _defaults_contract()
-    lake.upsert(defaults_rows(spark, data_dir, base_year), DEFAULTS, contract)
-    return lake.read(DEFAULTS).select(*contract.names)
+    store_defaults(lake, spark, data_dir, base_year)
+    return lake.read(DEFAULTS).select(*_defaults_contract().names)
+
+
+def store_defaults(lake: Lake, spark: SparkSession, data_dir: str, base_year: int = 2015) -> None:
+    lake.upsert(defaults_rows(spark, data_dir, base_year), DEFAULTS, _defaults_contract())
 
 
 def _defaults_contract():

@@ -41,14 +41,20 @@ def typed_loans(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         wanted = ["LoanId"] + wanted
     raw_names = ["ReportAsOfEOD" if c == "LoanReportAsOfEOD" else c for c in wanted]
     needed = list(dict.fromkeys(["LoanId", "ReportAsOfEOD", *raw_names]))
-    latest = relational.latest_per_key(raw.select(*needed), "LoanId", "ReportAsOfEOD")
+    return typed_records(relational.latest_per_key(raw.select(*needed), "LoanId", "ReportAsOfEOD"), wanted)
+
+
+def typed_records(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every exported loan record, typed as ``typed_loans`` describes."""
+    wanted = [f.name for f in TYPED_LOAN_SCHEMA.fields] if columns is None else list(columns)
+    raw_names = ["ReportAsOfEOD" if c == "LoanReportAsOfEOD" else c for c in wanted]
     casts = {}
     for name in raw_names:
         if name in LOAN_DATE_COLUMNS:
             casts[name] = strict_date(name)
         elif name == "ListedOnUTC":
             casts[name] = strict_timestamp(name)
-    typed = latest.withColumns(casts) if casts else latest
+    typed = raw.withColumns(casts) if casts else raw
     typed = typed.withColumn("LoanReportAsOfEOD", strict_date("ReportAsOfEOD"))
     return typed.select(*wanted)
 
@@ -87,10 +93,10 @@ def typed_repayments(raw: DataFrame) -> DataFrame:
     return latest.select("ReportAsOfEOD", "LoanID", "Date", *REPAYMENT_AMOUNTS)
 
 
-def with_payment_month(df: DataFrame, date: str = "Date") -> DataFrame:
-    """Add the payment month (yyyymm) the stored repayments are partitioned by."""
+def with_payment_month(df: DataFrame, date: str = "Date", name: str = PAYMENT_MONTH) -> DataFrame:
+    """Add the month (yyyymm) of a date: the stored repayments are partitioned by that of the payment."""
     day = F.col(date)
-    return df.withColumn(PAYMENT_MONTH, (F.year(day) * 100 + F.month(day)).cast("int"))
+    return df.withColumn(name, (F.year(day) * 100 + F.month(day)).cast("int"))
 
 
 def stored_repayments(df: DataFrame) -> DataFrame:

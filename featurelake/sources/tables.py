@@ -212,10 +212,12 @@ class Lake:
         if not self.exists(name):
             raise KeyError(f"no table {name!r} in environment {self.env!r}")
         reader = self.spark.read.format(self.fmt)
-        if merge_schema:
-            # The recorded schema has every column, so that no other file needs to be opened for it.
-            schema = (self.contract_of(name) or {}).get("schema")
-            reader = reader.schema(T.StructType.fromJson(schema)) if schema else reader.option("mergeSchema", "true")
+        schema = (self.contract_of(name) or {}).get("schema")
+        if schema and self.fmt == "parquet":
+            # The recorded schema has every column, so that no file needs to be opened for it.
+            reader = reader.schema(T.StructType.fromJson(schema))
+        elif merge_schema:
+            reader = reader.option("mergeSchema", "true")
         return reader.load(self.path(name))
 
     def contract_of(self, name: str) -> dict | None:
@@ -255,8 +257,10 @@ class Lake:
 
     def _write(self, df: DataFrame, name: str, mode: str, contract: TableContract | None) -> None:
         self._ensure_database(name)
+        known = T.StructType.fromJson((self.contract_of(name) or {}).get("schema") or T.StructType([]).jsonValue()) if mode == "append" else []
         self._save(_clustered(df, contract), self.path(name), mode, contract)
-        self._register(name, contract, df.schema)
+        had = {f.name.lower() for f in known}
+        self._register(name, contract, T.StructType([*known, *[f for f in df.schema if f.name.lower() not in had]]))
 
     def _check_existing(self, name: str, contract: TableContract) -> None:
         if not fs.is_complete(self.spark, self.path(name)):
@@ -334,17 +338,37 @@ class Lake:
         short list (one per partition), so they are collected."""
         if not (contract.partition_by and contract.partitions_follow_key):
             return None
-        values = df.select(*contract.partition_by).distinct().collect()
-        if not values:
-            return F.lit(False)
+        return self._partitions_of(df, contract)
+
+    @staticmethod
+    def _partitions_of(df: DataFrame, contract: TableContract):
+        """A filter on the partitions that ``df`` has rows in."""
         cond = F.lit(False)
-        for row in values:
+        for row in df.select(*contract.partition_by).distinct().collect():
             match = F.lit(True)
             for c in contract.partition_by:
                 match = match & F.col(c).eqNullSafe(F.lit(row[c]))
             cond = cond | match
         return cond
 
+    def delete_keys(self, keys: DataFrame, name: str) -> tuple[int, int]:
+        """Delete the stored rows whose value is in ``keys``, a DataFrame of one column, and return the rows before and after.
+
+        The column's name is matched ignoring case, its values exactly. Only partitions with such rows are rewritten,
+        unless one would be left empty: rewriting the whole table removes it.
+        """
+        stored, key = self.read(name, merge_schema=True), keys.columns[0]
+        gone = stored.join(keys, key, "left_semi")
+        before, deleted = stored.count(), gone.count()
+        if deleted:
+            contract = _contract(stored.schema, self.contract_of(name) or {})
+            kept = stored.join(keys, key, "left_anti")
+            by, partitions_only = list(contract.partition_by), False
+            if by and gone.select(*by).distinct().join(kept.select(*by).distinct(), by, "left_anti").isEmpty():
+                kept, partitions_only = kept.where(self._partitions_of(gone, contract)), True
+            self.replace(kept.select(stored.columns), name, contract, partitions_only)
+        return before, before - deleted
+
     def replace_keys(self, rows: DataFrame, keys: DataFrame, name: str, contract: TableContract) -> None:
         """Make the stored rows of every key in ``keys`` exactly ``rows``'s rows for
         it: keys absent from ``rows`` lose their rows, other keys are untouched.
