@@ -32,7 +32,8 @@ PERCENT = 75
 FRAGMENTS = 8
 _CELL_BITS = 20
 _CELL_PARTS = 64
-_FREQUENT = 1024
+_FREQUENT = 1024  # a shingle is frequent if its cell counts so many more than the average one
+_STEPS = 1000  # steps of the counts' logarithmic scale for each doubling
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +51,16 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return np.concatenate(found), np.concatenate(owners)
 
 
-def shingle_frequencies(texts: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """How many shingles of all texts fall into each of 2**20 cells: a sketch whose size never grows."""
+def on_scale(counts: np.ndarray) -> np.ndarray:
+    """Counts of any size in 16 bits, on a logarithmic scale."""
+    return np.minimum(np.log2(1 + np.asarray(counts, float)) * _STEPS, 65535).astype(np.uint64)
+
+
+def shingle_frequencies(texts: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, int]:
+    """How many shingles of all texts fall into each of 2**20 cells, on a logarithmic scale, and from where on they are frequent.
+
+    The sketch's size never grows. As its cells fill up, only shingles that stand out from chance are frequent.
+    """
     cells = 1 << _CELL_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +83,8 @@ def shingle_frequencies(texts: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarr
     totals = np.zeros((_CELL_PARTS, cells // _CELL_PARTS), np.int64)
     for part, counts in zip(parts["part"].to_pylist(), parts["counts"].to_pylist()):
         totals[part] = np.frombuffer(counts, np.int64)
-    return np.minimum(totals.ravel(), 65535).astype(np.uint64)
+    average = totals.mean()
+    return on_scale(totals.ravel()), int(on_scale(average + max(_FREQUENT, 8 * average**0.5)))
 
 
 def _ordered_sets(data, offsets, size: int, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,14 +187,16 @@ def _sizes_match(n_a: str, n_b: str, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
-def _shared_shingles(leading: DataFrame) -> DataFrame:
+def _shared_shingles(leading: DataFrame, frequent_from: int) -> DataFrame:
     """The leading shingles that several classes have, each with its hub: the class in which it stands earliest.
 
     Rare shingles are grouped by a window. The rows of frequent ones, known by the count that begins their
     number, are spread over all tasks; their hubs come from a grouped minimum and a join.
     """
-    frequent = F.shiftright("shingle", 47) >= _FREQUENT
-    group = Window.partitionBy("shingle", F.when(frequent, F.col("id")))
+    frequent = F.shiftright("shingle", 47) >= frequent_from
+    # Exchanged before the window adds its columns.
+    leading = leading.withColumn("apart", F.when(frequent, F.col("id"))).repartition("shingle", "apart")
+    group = Window.partitionBy("shingle", "apart")
     hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"), F.col("place"))).over(group)
     several = F.col("last") != F.col("least")
     seen = (
@@ -244,13 +256,14 @@ def group_near_duplicates(
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     context = documents.sparkSession.sparkContext
-    sent = context.broadcast(shingle_frequencies(texts, shingle_words))
+    frequencies, frequent_from = shingle_frequencies(texts, shingle_words)
+    sent = context.broadcast(frequencies)
     described = cut_lineage(_describe(texts, shingle_words, sent))
     filled = described.where((F.col("n") > 0) & F.col("id").isNotNull())
     digest = ["n", "low", "high"]
     classes = filled.groupBy(*digest).agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n_equal"))
     leading = _leading_shingles(texts, classes.select(F.col("class").alias("id")), shingle_words, percent, sent)
-    shared = _shared_shingles(leading)
+    shared = _shared_shingles(leading, frequent_from)
 
     # Each class and the hub that most of its shingles point to, if these promise enough; other pairs stay open.
     near = shared.where((F.col("id") != F.col("hub")) & _sizes_match("n", "n_hub", percent)).select(

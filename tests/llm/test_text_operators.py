@@ -5,8 +5,10 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -135,6 +137,23 @@ def test_insults_written_letter_by_letter_beside_other_words(spark):
     assert [scores[900 + i] for i in range(6)] == [1, 1, 1, 1, 1, 0]
 
 
+def test_long_words_take_seconds(spark):
+    rng = random.Random(1)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    rows = [(i, f"you {'grumbler' if i % 2 else 'neighbour'} {' '.join(prose(i, 20))}", i % 2) for i in range(60)]
+    table = spark.createDataFrame([*rows, (100, letters, None), (101, "y" * 1_000_000, None)], "doc_id long, text string, toxic int")
+    begin = time.monotonic()
+    scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(table.select("doc_id", "text"), table.where("doc_id < 60")).collect()}
+    assert time.monotonic() - begin < 90 and scores[101] == 0
+
+
+@pytest.mark.parametrize("crowd", [0, 10**9])
+def test_frequent_shingles_stand_out_at_any_size(crowd):
+    counts = crowd + np.array([1, 10, 1000, 100_000, 10**7])
+    scaled = near_duplicates.on_scale(counts)
+    assert (np.diff(scaled.astype(int)) >= 0).all() and scaled[-1] > scaled[0] and scaled[-1] < 65535
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold pieces of control strings.
     parts = ["a<", "<\\|x", "<|", "<|im_end|>\n<|im_start|>x\ny", "", "\\", None]
