@@ -120,7 +120,7 @@ def _describe(texts: DataFrame, size: int, sent) -> DataFrame:
 
 
 def _leading_shingles(texts: DataFrame, classes: DataFrame, size: int, percent: int, sent) -> DataFrame:
-    """The first shingles of each class's document, of which a similar set must share one, with their places."""
+    """The first shingles of each class's document, of which a similar set must share one, with the set's size and their places in one number."""
     slotted, drop = listed_texts(texts, classes)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +131,11 @@ def _leading_shingles(texts: DataFrame, classes: DataFrame, size: int, percent:
             rows = np.repeat(np.arange(len(block)), leading)
             places = np.arange(len(rows)) - np.repeat(np.cumsum(leading) - leading, leading)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[first[rows] + places].astype(np.int64)), block.column("id").take(pa.array(rows)), pa.array(counts[rows].astype(np.int32)), pa.array(places.astype(np.int32))],
-                ["shingle", "id", "n", "place"],
+                [pa.array(tokens[first[rows] + places].astype(np.int64)), block.column("id").take(pa.array(rows)), pa.array(counts[rows] << 32 | places)],
+                ["shingle", "id", "n_and_place"],
             )
 
-    return slotted.mapInArrow(lead, f"shingle long, id {dict(texts.dtypes)['id']}, n int, place int").where(F.col("id").isNotNull())
+    return slotted.mapInArrow(lead, f"shingle long, id {dict(texts.dtypes)['id']}, n_and_place long").where(F.col("id").isNotNull())
 
 
 def _fragments(texts: DataFrame, wanted: DataFrame, size: int, sent) -> DataFrame:
@@ -196,6 +196,8 @@ def _shared_shingles(leading: DataFrame, frequent_from: int) -> DataFrame:
     frequent = F.shiftright("shingle", 47) >= frequent_from
     # Exchanged before the window adds its columns.
     leading = leading.withColumn("apart", F.when(frequent, F.col("id"))).repartition("shingle", "apart")
+    size, place = F.shiftright("n_and_place", 32), F.col("n_and_place").bitwiseAND(F.lit((1 << 32) - 1))
+    leading = leading.select("shingle", "id", "apart", size.cast("int").alias("n"), place.cast("int").alias("place"))
     group = Window.partitionBy("shingle", "apart")
     hub = F.min(F.struct(F.col("place") / F.col("n"), F.col("id"), F.col("n"), F.col("place"))).over(group)
     several = F.col("last") != F.col("least")
