@@ -9,6 +9,7 @@ scalars.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ CANDIDATE_METRICS = "gold.tbl_candidate_metrics"
 MODEL_COMPARISON = "gold.tbl_model_comparison"
 MODEL_STAGES = "gold.tbl_model_stages"
 CANDIDATE, PRODUCTION = "candidate", "production"
+PRODUCTION_STAGE = "Production"
 SEED = 42
 PRODUCTION_SEED = 7
 
@@ -152,13 +154,27 @@ def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current loan with the stored production model and replace
-    the predictions table (its contract is built from the id column)."""
+    """Score every current loan with the production model and store the predictions. A store without
+    a production model gets a trained candidate as its first one."""
     store, latest = _latest(spark, data_dir, "prediction-run")
-    model, _ = fit_candidate(latest)
-    path = f"{store.lake.root}/models/production"
-    models.save_model(spark, model, path)
-    production = models.load_model(spark, path)
+    if production_model(store) is None:
+        stage_model(store, fit_candidate(latest)[0], PRODUCTION_STAGE)
+    return score_with_production(store, latest)
+
+
+def production_model(store: FeatureStore) -> models.TrainedModel | None:
+    """The model that the last promotion left in production, if there is one."""
+    if not store.lake.exists(MODEL_STAGES):
+        return None
+    stage = store.lake.read(MODEL_STAGES).where(F.col("stage") == PRODUCTION_STAGE).first()
+    return models.load_model(store.spark, model_path(store, stage["name"])) if stage else None
+
+
+def score_with_production(store: FeatureStore, latest: DataFrame) -> DataFrame:
+    """Replace the stored predictions by those of the production model for every loan of the latest features."""
+    production = production_model(store)
+    if production is None:
+        raise LookupError("no model is in production")
     rows = predictions(production, latest)
     contract = TableContract(
         T.StructType([T.StructField("LoanId", T.StringType()), T.StructField("prediction", T.BooleanType())]),
@@ -202,13 +218,17 @@ def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- promotion ----------------------------------------------------------------
 def store_staged_model(store: FeatureStore, rows: DataFrame, stage: str) -> None:
     """Fit a classifier on labelled ``rows`` and store it under its stage; without rows there is none."""
-    if rows.isEmpty():
-        return
-    spark = rows.sparkSession
-    name = f"loans-{stage.lower()}"
-    models.save_model(spark, models.train_forest(rows, NUMERIC_FEATURES, "label", seed=SEED), model_path(store, name))
-    row = spark.createDataFrame([(name, stage)], "name string, stage string")
-    store.lake.upsert(row, MODEL_STAGES, TableContract(row.schema, primary_key=("name",)))
+    if not rows.isEmpty():
+        stage_model(store, models.train_forest(rows, NUMERIC_FEATURES, "label", seed=SEED), stage)
+
+
+def stage_model(store: FeatureStore, model: models.TrainedModel, stage: str) -> None:
+    """Store a model under a new name and stage; the one that had this stage is archived."""
+    name = f"loans-{uuid.uuid4().hex[:12]}"
+    models.save_model(store.spark, model, model_path(store, name))
+    replaced = store.lake.read(MODEL_STAGES).where(F.col("stage") == stage).collect() if store.lake.exists(MODEL_STAGES) else []
+    rows = store.spark.createDataFrame([(name, stage), *((r["name"], "Archived") for r in replaced)], "name string, stage string")
+    store.lake.upsert(rows, MODEL_STAGES, TableContract(rows.schema, primary_key=("name",)))
 
 
 def promote_better(store: FeatureStore, unseen: DataFrame) -> DataFrame:

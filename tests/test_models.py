@@ -68,3 +68,19 @@ def test_candidate_without_rival_is_promoted(spark):
     mj.store_staged_model(store, made_up_loans(spark, False).limit(0), "Production")
     mj.store_staged_model(store, made_up_loans(spark, False), "Staging")
     assert [tuple(r) for r in mj.promote_better(store, made_up_loans(spark, False)).collect()] == [("Staging", "Production", 400, 1.0)]
+
+
+def test_scoring_uses_the_promoted_model(spark):
+    store = feature_jobs.new_store(spark, "promotion-tests")
+    latest = made_up_loans(spark, False).withColumnRenamed("LoanID", "LoanId")
+    right = lambda: mj.score_with_production(store, latest).join(latest, "LoanId").where(F.col("prediction") == (F.col("label") == 1)).count()
+    with pytest.raises(LookupError):
+        mj.score_with_production(store, latest)
+    mj.store_staged_model(store, made_up_loans(spark, True), "Production")
+    mj.store_staged_model(store, made_up_loans(spark, False), "Staging")
+    assert right() == 0
+    mj.promote_better(store, made_up_loans(spark, False))
+    assert right() == 400
+    # The next candidate leaves the model in production alone.
+    mj.store_staged_model(store, made_up_loans(spark, True), "Staging")
+    assert right() == 400

@@ -4,6 +4,8 @@ rows built here."""
 import datetime as dt
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +236,19 @@ def test_forest_ranks_a_rare_class(spark):
     assert first.select("probability").distinct().count() > 20
     assert 0.02 < first.agg(F.avg("probability")).first()[0] < 0.1
     assert sorted(first.collect()) == sorted(scored().collect())
+
+
+def test_correlations_of_pairs_with_gaps(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(1e6, 1, 3000)
+    columns = {"x": x, "y": 3 - x + rng.normal(0, 1, 3000), "z": rng.normal(0, 1, 3000), "same": np.full(3000, 0.1)}
+    columns["y"][::3] = np.nan
+    columns["z"][1::2] = np.nan
+    table = pd.DataFrame(columns)
+    rows = spark.createDataFrame(table).withColumn("none", F.lit(None).cast("int")).repartition(7)
+    found = {(r["feature_a"], r["feature_b"]): r["abs_corr"] for r in stats.correlation_table(rows, [*columns, "none"]).collect()}
+    assert len(found) == 10
+    for (a, b), value in found.items():
+        expected = None if {"same", "none"} & {a, b} else abs(table[a].corr(table[b]))
+        assert value == (None if expected is None else pytest.approx(expected, abs=1e-9))
+    assert {r["abs_corr"] for r in stats.correlation_table(rows.limit(0), ["x", "y"]).collect()} <= {None}
