@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def _records(lines: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file").orderBy("part")
     top = F.first("filled", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     parts = parts.select(
-        "file", "part", "first", top["value"].alias("header"),
+        "file", "part", "first", F.regexp_replace(top["value"], "^\ufeff|\r$", "").alias("header"),
         F.coalesce(F.sum("odd_lines").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
         # The header is the first line of a file that is not blank.
         F.when(F.count("filled").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) == 0, F.col("filled.place")).alias("header_place"),
@@ -78,17 +79,16 @@ def _records(lines: DataFrame) -> DataFrame:
     return rows.where(_filled("value")).select("header", F.regexp_replace("value", "\r$", "").alias("record"))
 
 
-def _parsed(record: Column, header: str, schema: T.StructType) -> Column:
-    """The schema's columns of a record, found by their names in the header."""
-    names = next(csv.reader([header.lstrip("﻿").rstrip("\r")]))
+def _parsed(records: DataFrame, header: str, schema: T.StructType) -> DataFrame:
+    """The schema's columns, found by their names in the header, of the records under it."""
+    names = next(csv.reader([header]))
     missing = set(schema.names) - set(names)
     if missing:
         raise ValueError(f"the header lacks columns: {sorted(missing)}")
-    fields = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in names]
     # Columns that are not asked for may share a name; they are numbered instead.
-    unique = T.StructType([f if f.name in schema.names else T.StructField(f"__{i}", f.dataType) for i, f in enumerate(fields)])
-    parsed = F.from_csv(record, unique.toDDL(), PARSING)
-    return F.struct(*[parsed[name].alias(name) for name in schema.names])
+    fields = [schema[name] if name in schema.names else T.StructField(f"__{i}", T.StringType()) for i, name in enumerate(names)]
+    row = F.from_csv("record", T.StructType(fields).toDDL(), PARSING)
+    return records.where(F.col("header") == header).select(row.alias("row")).select([F.col(f"row.{name}") for name in schema.names])
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -102,7 +102,4 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> Da
     headers = [r[0] for r in records.select("header").distinct().collect()]  # as many as there are ways to order the columns
     if not headers:
         return spark.createDataFrame([], schema)
-    row = F.lit(None)
-    for header in headers:
-        row = F.when(F.col("header") == header, _parsed(F.col("record"), header, schema)).otherwise(row)
-    return records.select(row.alias("row")).select([F.col("row")[f.name].alias(f.name) for f in schema.fields])
+    return reduce(DataFrame.unionByName, [_parsed(records, header, schema) for header in headers])
