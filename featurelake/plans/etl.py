@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from featurelake.operators.relational import preview
 from featurelake.plans import loans as L
 from featurelake.plans.schemas import (
-    JOINED_CONTRACT,
     LOANS_CONTRACT,
     RAW_LOAN_SCHEMA,
+    PAYMENT_MONTH,
     RAW_REPAYMENT_SCHEMA,
+    STORED_JOINED_CONTRACT,
     STORED_REPAYMENTS_CONTRACT,
 )
 from featurelake.sources.csv_records import read_csv_records
@@ -81,8 +82,17 @@ def read_typed_repayments(lake: Lake) -> DataFrame:
 
 def build_joined(lake: Lake) -> None:
     """Join typed loans to typed repayments into the stored joined table."""
-    rows = L.joined(lake.read(TYPED_LOANS), read_typed_repayments(lake))
-    lake.overwrite(rows, JOINED, JOINED_CONTRACT)
+    store_joined(lake, L.joined(lake.read(TYPED_LOANS), read_typed_repayments(lake)))
+
+
+def store_joined(lake: Lake, rows: DataFrame) -> None:
+    """Replace the stored joined table."""
+    lake.overwrite(L.with_payment_month(rows), JOINED, STORED_JOINED_CONTRACT)
+
+
+def read_joined(lake: Lake) -> DataFrame:
+    """The stored joined table, without its partition column."""
+    return lake.read(JOINED).drop(PAYMENT_MONTH)
 
 
 def run_etl(lake: Lake, raw_loans: DataFrame, raw_repayments: DataFrame) -> DataFrame:
@@ -92,4 +102,4 @@ def run_etl(lake: Lake, raw_loans: DataFrame, raw_repayments: DataFrame) -> Data
     build_typed_loans(lake)
     upsert_typed_repayments(lake, lake.read(RAW_REPAYMENTS))
     build_joined(lake)
-    return lake.read(JOINED)
+    return read_joined(lake)

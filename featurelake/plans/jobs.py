@@ -23,7 +23,7 @@ from featurelake.operators.windows import time_window_flags
 from featurelake.operators.gaps import early_defaulters, gap_default_label
 from featurelake.plans import etl
 from featurelake.plans import loans as L
-from featurelake.plans.schemas import DEFAULTS_CONTRACT, JOINED_CONTRACT, LOANS_CONTRACT, TOP_USERS_CONTRACT
+from featurelake.plans.schemas import DEFAULTS_CONTRACT, LOANS_CONTRACT, TOP_USERS_CONTRACT
 from featurelake.session import run_dir
 from featurelake.sources.files import read_dataset
 from featurelake.sources.tables import Lake
@@ -102,8 +102,8 @@ def typed_repayments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loans joined to typed repayments, stored under the joined contract."""
     lake = new_lake(spark, "joined")
-    lake.overwrite(joined_rows(spark, data_dir), etl.JOINED, JOINED_CONTRACT)
-    return lake.read(etl.JOINED)
+    etl.store_joined(lake, joined_rows(spark, data_dir))
+    return etl.read_joined(lake)
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,14 @@ JOINED_CONTRACT = TableContract(
     primary_key=("LoanID", "Date"),
 )
 
+# Stored by payment month like the typed repayments, so that new and restated payments touch few partitions.
+STORED_JOINED_CONTRACT = TableContract(
+    T.StructType([*JOINED_CONTRACT.schema.fields, T.StructField(PAYMENT_MONTH, T.IntegerType())]),
+    primary_key=("LoanID", "Date"),
+    partition_by=(PAYMENT_MONTH,),
+    partitions_follow_key=True,
+)
+
 DEFAULTS_CONTRACT = TableContract(
     T.StructType(
         [

@@ -242,9 +242,14 @@ class Lake:
         fs.write_text(self.spark, f"{path}/{CONTRACT_FILE}", json.dumps(_record(contract, schema)))
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source=self.fmt)
         if contract and contract.partition_by:
+            # Columns are stated, since a table without rows has no file to tell them.
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            by = ", ".join(f"`{c}`" for c in contract.partition_by)
+            self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING {self.fmt} PARTITIONED BY ({by}) LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(qualified, path=path, source=self.fmt)
         if properties:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
             self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
