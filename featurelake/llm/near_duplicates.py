@@ -68,14 +68,16 @@ def shingle_frequencies(texts: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np
         for _, data, offsets in text_blocks(batches, "text"):
             hashes, _ = _shingles(data, offsets, size)
             totals += np.bincount((hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=cells)
-        parts = np.minimum(totals, 2**31 - 1).astype("<u4").reshape(_CELL_PARTS, -1)
+        # Bytes of equal weight side by side: most counts of a task are small, and runs of zeros take no room in the exchange.
+        parts = np.minimum(totals, 2**31 - 1).astype("<u4").view(np.uint8).reshape(_CELL_PARTS, -1, 4).transpose(0, 2, 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELL_PARTS)), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+                weights = np.frombuffer(counts, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+                sums[part] = sums.get(part, 0) + weights.astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
 
     kind = "part long, counts binary"

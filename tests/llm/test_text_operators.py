@@ -77,6 +77,14 @@ def test_near_duplicates(documents, monkeypatch, frequent):
     assert groups == {i: {4: 3, 6: 5, 7: 5}.get(i, i) for i in range(14)}
 
 
+def test_shingle_frequencies(spark):
+    texts = spark.createDataFrame([("a b c d e " * 30_000,), ("one two three four five",), (None,)], "text string").repartition(3)
+    scaled, frequent_from = near_duplicates.shingle_frequencies(texts)
+    counts = np.round(2 ** (scaled[scaled > 0] / 1000) - 1)
+    assert sorted(counts)[0] == 1 and len(counts) == 6 and np.allclose(sorted(counts)[1:], 30_000, rtol=0.002)
+    assert (scaled >= frequent_from).sum() == 5
+
+
 def test_repeated_bytes(documents, texts):
     size, data = 60, {i: (t or "").encode() for i, t in texts.items()}
     windows = Counter(b[i : i + size] for b in data.values() for i in range(len(b) - size + 1))
