@@ -71,6 +71,18 @@ def repayment_quarantine(raw: DataFrame) -> DataFrame:
     return raw.select(*cols).where(~_valid_repayment(raw)).withColumn("reason", reason)
 
 
+def repayments_by_export(raw: DataFrame) -> DataFrame:
+    """Valid repayments with typed dates, amounts summed per loan, day and export; exact repeats count once."""
+    cols = [f.name for f in RAW_REPAYMENT_SCHEMA.fields]
+    valid = raw.select(*cols).where(_valid_repayment(raw)).dropDuplicates(cols)
+    # Keys are typed dates, so this and what follows are hash aggregates.
+    return valid.groupBy(
+        "LoanID",
+        strict_date("Date").alias("Date"),
+        strict_date("ReportAsOfEOD").alias("ReportAsOfEOD"),
+    ).agg(*[F.sum(c).alias(c) for c in REPAYMENT_AMOUNTS])
+
+
 def typed_repayments(raw: DataFrame) -> DataFrame:
     """One row per (LoanID, Date) from the rows of its latest export, amounts summed.
 
@@ -78,15 +90,7 @@ def typed_repayments(raw: DataFrame) -> DataFrame:
     count once. Each step is an aggregate that Spark combines map-side, so the
     one loan holding a large share of the rows never lands whole on one task.
     """
-    cols = [f.name for f in RAW_REPAYMENT_SCHEMA.fields]
-    valid = raw.select(*cols).where(_valid_repayment(raw)).dropDuplicates(cols)
-    # Keys are typed dates, so every step below is a hash aggregate.
-    per_export = valid.groupBy(
-        "LoanID",
-        strict_date("Date").alias("Date"),
-        strict_date("ReportAsOfEOD").alias("ReportAsOfEOD"),
-    ).agg(*[F.sum(c).alias(c) for c in REPAYMENT_AMOUNTS])
-    latest = per_export.groupBy("LoanID", "Date").agg(
+    latest = repayments_by_export(raw).groupBy("LoanID", "Date").agg(
         F.max("ReportAsOfEOD").alias("ReportAsOfEOD"),
         *[F.max_by(c, "ReportAsOfEOD").alias(c) for c in REPAYMENT_AMOUNTS],
     )
