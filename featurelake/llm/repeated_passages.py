@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,9 +207,19 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     buckets = 1 + (total["suffixes"] or 0) // BUCKET_SUFFIXES
 
     def sorted_runs(held: list[tuple]) -> pa.RecordBatch:
-        held.sort(key=lambda e: (e[0], e[1]))
+        """A run of different suffixes for each bucket; copies' spans have a bucket below zero, one for each task."""
+        held.sort(key=lambda e: e[:3])
+        equal = [False, *(a[:3] == b[:3] for a, b in zip(held, held[1:])), False]
+        copies = [e for e, before, after in zip(held, equal, equal[1:]) if before or after]
+        held = [e for e, before in zip(held, equal) if not before]
         bounds = [0, *(i for i in range(1, len(held)) if held[i][0] != held[i - 1][0]), len(held)]
         runs = [{"bucket": held[a][0], **_front_coded([e[1:] for e in held[a:b]])} for a, b in zip(bounds, bounds[1:]) if a < b]
+        if copies:
+            runs.append({
+                "bucket": -1 - TaskContext.get().partitionId(), "text_bytes": 0, "text": b"",
+                "numbers": np.array([len(left) + len(suffix) for _, suffix, left, *_ in copies], "<u2").tobytes(),
+                "ids": [e[4] for e in copies], "places": [e[5] - len(e[2]) for e in copies],
+            })
         return pa.RecordBatch.from_pylist(runs, run_schema)
 
     def find_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +246,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = texts.mapInArrow(find_suffixes, f"bucket long, numbers binary, text_bytes long, text binary, ids array<{id_kind}>, places array<long>")
 
     def merge(table: pa.Table) -> pa.Table:
+        ids = pa.concat_arrays([c.flatten() for c in table["ids"].chunks])
+        places = np.concatenate([c.flatten().to_numpy() for c in table["places"].chunks])
+        if table["bucket"][0].as_py() < 0:
+            sizes = np.frombuffer(b"".join(table["numbers"].to_pylist()), "<u2")
+            return pa.table({"id": ids, "begin": places, "end": places + sizes})
         coded = [_decoded(r["numbers"], r["text_bytes"], r["text"]) for r in table.select(["numbers", "text_bytes", "text"]).to_pylist()]
         order, prefixes = merge_runs([(suffixes, shared) for suffixes, shared, _, _ in coded])
         nearest = np.array([coded[r][2][i] for r, i in order])
@@ -244,8 +260,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         high = np.nonzero(edges == -1)[1] - 1
         firsts = np.concatenate([[0], np.cumsum([len(c[2]) for c in coded])])
         flat = np.array([firsts[r] + i for r, i in order])[which]
-        ids = pa.concat_arrays([c.flatten() for c in table["ids"].chunks])
-        places = np.concatenate([c.flatten().to_numpy() for c in table["places"].chunks])[flat]
+        places = places[flat]
         return pa.table({"id": ids.take(pa.array(flat)), "begin": places - high, "end": places - low + length})
 
     return runs.groupBy("bucket").applyInArrow(merge, f"id {id_kind}, begin long, end long")

@@ -85,15 +85,31 @@ def test_shingle_frequencies(spark):
     assert (scaled >= frequent_from).sum() == 5
 
 
-def test_repeated_bytes(documents, texts):
-    size, data = 60, {i: (t or "").encode() for i, t in texts.items()}
+def assert_repeats_removed(documents, texts, size=60):
+    """Compare with a count of every string of ``size`` bytes."""
+    data = {i: (t or "").encode() for i, t in texts.items()}
     windows = Counter(b[i : i + size] for b in data.values() for i in range(len(b) - size + 1))
-    for row in remove_repeated_passages(documents, length=size).collect():
+    rows = remove_repeated_passages(documents, length=size).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(data)
+    for row in rows:
         text = data[row["doc_id"]]
         gone = set(itertools.chain.from_iterable(range(i, i + size) for i in range(len(text) - size + 1) if windows[text[i : i + size]] > 1))
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_repeated_passages(documents, texts):
+    assert_repeats_removed(documents, texts)
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_passage_in_every_document(spark, tasks):
+    passage = " ".join(prose(20, 60))
+    texts = {i: f"{' '.join(prose(100 + i, i % 9))} {passage} {' '.join(prose(500 + i, i % 7))}" for i in range(200)}
+    texts |= {i: passage for i in range(200, 260)} | {260: passage * 5, 261: passage[3:150], 262: passage[:59]}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(tasks)
+    assert_repeats_removed(documents, texts)
+
+
 def test_shared_passages(documents):
     found = {(r["doc_id"], r["source_doc_id"]): r for r in find_shared_passages(documents).collect()}
     assert set(found) == {(6, 5), (7, 5), (9, 8)}
