@@ -267,10 +267,12 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES, as_text: bool = False
 ) -> DataFrame:
     """Per document: id, ``n_bytes``, the removed ``spans`` (begin and end, in bytes) and ``kept``, the bytes that stay.
 
+    With ``as_text``, ``kept`` is text, and characters that a cut left incomplete are dropped.
+
     A byte goes if any string of ``length`` bytes over it also begins anywhere else, in the same document or
     another; overlapping repeats count, and passages never cross documents. Null texts are empty. Ids must
     be unique: rows that repeat an id lose each other's spans too. Rows without an id are kept whole, but
@@ -292,14 +294,16 @@ def remove_repeated_passages(
                     else:
                         merged.append(dict(s))
                 edges = [0, *(x for s in merged for x in (s["begin"], s["end"])), len(text)]
-                out.append({"n_bytes": len(text), "spans": merged, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
-            kept = pa.Table.from_pylist(out, cut_schema).combine_chunks()
-            yield pa.RecordBatch.from_arrays([block.column("id"), *(c.chunk(0) for c in kept.columns)], ["id", *cut_schema.names])
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append({"n_bytes": len(text), "spans": merged, "kept": kept.decode("utf-8", "ignore") if as_text else kept})
+            rows = pa.Table.from_pylist(out, cut_schema).combine_chunks()
+            yield pa.RecordBatch.from_arrays([block.column("id"), *(c.chunk(0) for c in rows.columns)], ["id", *cut_schema.names])
 
-    cut_schema = pa.schema([("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
+    cut_schema = pa.schema([("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))), ("kept", pa.string() if as_text else pa.binary())])
     joined = texts.join(spans, "id", "left")
     kind = dict(texts.dtypes)["id"]
-    return joined.mapInArrow(cut, f"id {kind}, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary").withColumnRenamed("id", id_column)
+    schema = f"id {kind}, n_bytes long, spans array<struct<begin: long, end: long>>, kept {'string' if as_text else 'binary'}"
+    return joined.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
 def kept_text(cleaned: DataFrame, id_column: str = "doc_id") -> DataFrame:
