@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from featurelake.llm.benchmark_search import find_benchmark_passages
 from featurelake.llm.near_duplicates import group_near_duplicates
 from featurelake.llm.quality_rules import judge_documents
-from featurelake.llm.repeated_passages import kept_text, remove_repeated_passages
+from featurelake.llm.repeated_passages import remove_repeated_passages
 from featurelake.llm.sequence_packing import TOKENIZER_FILE, pack_documents
 from featurelake.llm.stored import store
 
@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that occur elsewhere; a document of nothing else stays, empty."""
-    cleaned = kept_text(remove_repeated_passages(docs, "row_id"), "row_id")
+    cleaned = remove_repeated_passages(docs, "row_id", as_text=True).select("row_id", F.col("kept").alias("text"))
     rest = docs.drop("text", "n_chars").join(cleaned, "row_id")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
