@@ -306,17 +306,6 @@ def remove_repeated_passages(
     return joined.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
-def kept_text(cleaned: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Id and the remaining bytes as ``text``; characters that a cut left incomplete are dropped."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b.decode("utf-8", "ignore") for b in batch.column("kept").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(id_column), pa.array(texts, pa.string())], [id_column, "text"])
-
-    return cleaned.select(id_column, "kept").mapInArrow(decode, f"`{id_column}` {dict(cleaned.dtypes)[id_column]}, text string")
-
-
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What removing repeated passages of 200 bytes leaves of every document."""
     cleaned = remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
