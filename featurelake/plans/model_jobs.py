@@ -254,17 +254,25 @@ def promote_better(store: FeatureStore, unseen: DataFrame) -> DataFrame:
     return result.drop("name")
 
 
-def promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_staged_models(store: FeatureStore, spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a production model of loans issued before 2018 and a staged one of loans issued before
     2019, compare both on loans issued in 2020 and make the winner the production model."""
-    store, latest = _latest(spark, data_dir, "promotion-run")
+    FJ.run_features(store, spark, data_dir, FJ.RUN_DATE)
     issued = jobs.typed_loans(spark, data_dir, ["LoanId", "LoanDate"]).withColumnRenamed("LoanId", "LoanID")
-    rows = cut_lineage(labelled_features(latest, NUMERIC_FEATURES).join(issued, "LoanID"))
+    rows = labelled_features(store.latest(FT.LOANS), NUMERIC_FEATURES).join(issued, "LoanID")
+    # A forest draws its samples by partition and place, so both are fixed for equal models in every run.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = cut_lineage(rows.repartition(parts, "LoanID").sortWithinPartitions("LoanID"))
     store_staged_model(store, rows.where(F.col("LoanDate") < F.lit(dt.date(2018, 1, 1))), "Production")
     store_staged_model(store, rows.where(F.col("LoanDate") < F.lit(dt.date(2019, 1, 1))), "Staging")
     return promote_better(store, rows.where(F.year("LoanDate") == 2020))
 
 
+def promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a stored candidate with the stored production model and promote the better one."""
+    return compare_staged_models(FJ.new_store(spark, "promotion-run"), spark, data_dir)
+
+
 # -- drift --------------------------------------------------------------------
 def snapshots(spark: SparkSession, data_dir: str):
     store = FJ.two_runs_store(spark, data_dir)
