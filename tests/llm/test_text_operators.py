@@ -112,10 +112,25 @@ def test_passage_in_every_document(spark, tasks):
 
 def test_shared_passages(documents):
     found = {(r["doc_id"], r["source_doc_id"]): r for r in find_shared_passages(documents).collect()}
-    assert set(found) == {(6, 5), (7, 5), (9, 8)}
+    assert set(found) == {(6, 5), (7, 5), (7, 6), (9, 8)}
     assert found[9, 8]["begin_word"] == 30 and found[9, 8]["end_word"] == 90
 
 
+@pytest.mark.parametrize("equal", [0.75, 0.8, 0.85, 0.9])
+def test_passages_with_changed_words(spark, equal):
+    """Documents 3000 + i and 6000 + i share a passage of 60 words; earlier ones hold its parts."""
+    rng, rows = random.Random(int(equal * 100)), []
+    for i in range(100):
+        passage = prose(1000 + i, 60)
+        changed = set(rng.sample(range(1, 59), round(60 * (1 - equal)))) if i % 2 else set(range(3, 59, round(1 / (1 - equal))))
+        copy = [f"other{k}" if k in changed else word for k, word in enumerate(passage)]
+        parts = {i: passage[:35], 1000 + i: passage[25:], 3000 + i: passage, 6000 + i: copy}
+        rows += [(k, " ".join([*prose(7 * k + 20_000, 40), *part, *prose(7 * k + 90_000, 40)])) for k, part in parts.items()]
+    found = find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert all(r["doc_id"] - r["source_doc_id"] == 3000 and r["doc_id"] >= 6000 and r["equal_share"] >= 0.75 for r in found)
+    assert len({r["doc_id"] for r in found}) >= 90
+
+
 def test_benchmark_passages(spark, documents, texts):
     words = texts[8].split()
     items = [("a", " ".join(words[20:40]).upper()), ("b", "one, two!"), ("c", None), ("d", "not there at all")]
