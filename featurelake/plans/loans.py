@@ -72,14 +72,15 @@ def repayment_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def repayments_by_export(raw: DataFrame) -> DataFrame:
-    """Valid repayments with typed dates, amounts summed per loan, day and export; exact repeats count once."""
+    """Valid repayments with typed dates, amounts summed per loan, day and export; exact repeats count once.
+
+    Rows move once, to the task of their loan and day: what follows per loan and day needs no further shuffle.
+    """
     cols = [f.name for f in RAW_REPAYMENT_SCHEMA.fields]
-    valid = raw.select(*cols).where(_valid_repayment(raw)).dropDuplicates(cols)
+    valid = raw.select(*cols).where(_valid_repayment(raw)).withColumn("Date", strict_date("Date"))
     # Keys are typed dates, so this and what follows are hash aggregates.
-    return valid.groupBy(
-        "LoanID",
-        strict_date("Date").alias("Date"),
-        strict_date("ReportAsOfEOD").alias("ReportAsOfEOD"),
+    return valid.repartition("LoanID", "Date").dropDuplicates(cols).groupBy(
+        "LoanID", "Date", strict_date("ReportAsOfEOD").alias("ReportAsOfEOD")
     ).agg(*[F.sum(c).alias(c) for c in REPAYMENT_AMOUNTS])
 
 
@@ -87,8 +88,8 @@ def typed_repayments(raw: DataFrame) -> DataFrame:
     """One row per (LoanID, Date) from the rows of its latest export, amounts summed.
 
     Invalid rows are left out (see ``repayment_quarantine``); exact repeats
-    count once. Each step is an aggregate that Spark combines map-side, so the
-    one loan holding a large share of the rows never lands whole on one task.
+    count once. Rows are spread by loan and day, so a loan that holds a large
+    share of the rows never lands whole on one task.
     """
     latest = repayments_by_export(raw).groupBy("LoanID", "Date").agg(
         F.max("ReportAsOfEOD").alias("ReportAsOfEOD"),

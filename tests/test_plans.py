@@ -35,6 +35,15 @@ def test_trailing_windows_need_one_shuffle(spark, tmp_path):
     assert "partial_sum" in text
 
 
+def test_typing_repayments_moves_rows_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(jobs.typed_repayments(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange") == 1
+
+
 def test_gap_label_reuses_the_join(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
