@@ -179,7 +179,8 @@ def unrepaid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed repayments of loans missing from the typed loans."""
     loans = typed_loans(spark, data_dir, ["LoanId"])
-    return L.orphan_repayments(typed_repayments(spark, data_dir), loans)
+    # Raw rows of known loans are left out first, so that only the few others are moved and summed.
+    return L.typed_repayments(L.orphan_repayments(repayment_export(spark, data_dir), loans))
 
 
 # -- labels and gaps --------------------------------------------------------

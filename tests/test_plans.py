@@ -44,6 +44,19 @@ def test_typing_repayments_moves_rows_once(spark, sf0001):
     assert text.count("Exchange") == 1
 
 
+def test_orphans_are_found_before_rows_are_summed(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.orphans(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # The plan prints the last step first.
+    assert "REPARTITION_BY_COL" not in text.split("SortMergeJoin")[1]
+
+
 def test_gap_label_reuses_the_join(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
