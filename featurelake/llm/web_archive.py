@@ -2,8 +2,8 @@
 
 ``write_archive`` keeps two Parquet datasets: ``payloads`` (SHA-256 and bytes, one row
 per distinct payload) and ``records`` (the exact WARC header and HTTP header of every
-record, and the digest of its payload). ``read_records`` checks every stored payload
-against its digest; ``original_records`` joins the two into complete WARC records.
+record, and the digest of its payload). ``original_records`` checks every stored payload
+against its digest and joins the two into complete WARC records; ``read_records`` reads these.
 """
 
 from __future__ import annotations
@@ -86,31 +86,15 @@ def _field(name: str, pattern: str) -> Column:
     return F.when(found != "", found)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """What the archive's headers say of each record, with size and SHA-1 of its stored payload.
-
-    Stops with an error when a stored payload does not match the digest it is stored under.
-    """
-    payloads = spark.read.parquet(f"{path}/payloads")
-    intact = F.sha2("payload", 256) == F.col("digest")
-    checked = payloads.select(
-        F.when(intact, F.col("digest")).otherwise(F.raise_error(F.lit("a stored payload does not match its digest"))).alias("digest"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
-    )
-    headers = spark.read.parquet(f"{path}/records").select(
-        "digest", _field("WARC-Record-ID", f"<{ID_PREFIX}([^>]*)>").cast("long").alias("page_id"),
-        _field("WARC-Type", r"(\w+)").alias("record_type"),
-        _field("WARC-Refers-To", f"<{ID_PREFIX}([^>]*)>").cast("long").alias("refers_to"),
-    )
-    return headers.join(checked, "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-
-
 def original_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record as a WARC file holds it: ``record`` is header, HTTP header and (but for revisits) payload.
 
-    ``payload`` is the full payload of every record, revisits included.
+    ``payload`` is the full payload of every record, revisits included. Stops with an error when a stored
+    payload does not match the digest it is stored under.
     """
-    payloads = spark.read.parquet(f"{path}/payloads")
+    intact = F.sha2("payload", 256) == F.col("digest")
+    checked = F.when(intact, F.col("digest")).otherwise(F.raise_error(F.lit("a stored payload does not match its digest")))
+    payloads = spark.read.parquet(f"{path}/payloads").select(checked.alias("digest"), "payload")
     records = spark.read.parquet(f"{path}/records")
     body = F.when(_field("WARC-Type", r"(\w+)") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     whole = F.concat(F.encode("warc_header", "UTF-8"), F.encode("http_header", "UTF-8"), body, F.lit(b"\r\n\r\n"))
@@ -119,6 +103,28 @@ def original_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """What the header of each complete record says, with size and SHA-1 of the record's full payload.
+
+    Stops with an error when a record's length or payload is not what its header says.
+    """
+    # The header ends with the first empty line; its last line needs its line break to be found.
+    header = F.concat(F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1), F.lit("\r\n"))
+    read = original_records(spark, path).select(
+        header.alias("warc_header"), F.octet_length("record").alias("size"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+    )
+    length = F.octet_length("warc_header") + 2 + _field("Content-Length", r"(\d+)").cast("long") + 4
+    intact = (F.col("size") == length) & (_field("WARC-Payload-Digest", r"sha1:(\w+)") == F.col("payload_digest"))
+    return read.select(
+        _field("WARC-Record-ID", f"<{ID_PREFIX}([^>]*)>").cast("long").alias("page_id"),
+        "payload_bytes",
+        F.when(intact, F.col("payload_digest")).otherwise(F.raise_error(F.lit("a record does not match its header"))).alias("payload_digest"),
+        _field("WARC-Type", r"(\w+)").alias("record_type"),
+        _field("WARC-Refers-To", f"<{ID_PREFIX}([^>]*)>").cast("long").alias("refers_to"),
+    )
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, then list the archive's records."""
     path = run_dir(spark, "web-archive")

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
@@ -213,6 +214,17 @@ def test_archive_round_trip(spark):
     assert {r["page_id"]: r["payload"].decode() for r in original_records(spark, path).collect()} == {i: h or "" for i, _, h in pages}
 
 
+def test_archive_reads_whole_records(spark):
+    whole, damaged = run_dir(spark, "archive-test"), run_dir(spark, "archive-test")
+    write_archive(spark.createDataFrame([(1, "u", "some text")], "page_id long, url string, html string"), whole)
+    spark.read.parquet(f"{whole}/payloads").write.parquet(f"{damaged}/payloads")
+    # Damaged on purpose: the record is now shorter than its header says.
+    spark.read.parquet(f"{whole}/records").withColumn("http_header", F.lit("HTTP/1.1")).write.parquet(f"{damaged}/records")
+    assert len(read_records(spark, whole).collect()) == 1
+    with pytest.raises(Exception, match="does not match its header"):
+        read_records(spark, damaged).collect()
+
+
 def test_pipeline_keeps_rows_with_repeated_or_null_ids(spark):
     a, b, c, d = (" ".join(prose(i, 120)) for i in range(20, 24))
     rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, d)]
