@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.byte_words import LOWER, TABLE_BLOCK_BYTES, WordTable, Words, split_words, text_blocks, use_small_batches
+from featurelake.llm.listed_ids import listed_texts
+from featurelake.llm.stored import store
 
-MAX_LABELLED = 10_000
+MAX_SIGNS_HELD = 500_000  # a task passes its counts on beyond that
 MAX_LEXICON = 4_096
 MAX_KNOWN_WORDS = 65_536
 MIN_EVIDENCE = 20.0
@@ -176,17 +178,25 @@ def _spaced_words(words: Words) -> list[tuple[int, bytes]]:
     return [(int(rows[a]), b" ".join(words.data[words.offsets[a] : words.offsets[b], None])) for a, b in runs]
 
 
-def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Labelled texts, about ``most`` at random when there are more; equal texts once."""
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled texts with their ``digest``; equal texts once, toxic if any of them is."""
     labels = labels.where(F.col("id").isNotNull() & F.col("toxic").isNotNull())
-    total = max(labels.count(), 1)
-    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(total)) < most)
-    texts = documents.join(F.broadcast(chosen), "id").where(F.col("text").isNotNull())
-    return texts.groupBy(F.xxhash64("text").alias("digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    digest = F.xxhash64("text").alias("digest")
+    documents = documents.where(F.col("text").isNotNull())
+    classes = documents.select("id", digest).join(labels, "id").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    slotted, drop = listed_texts(documents, labels.select("id"))
+    listed = slotted.mapInArrow(drop, slotted.schema)  # so that the join moves few other texts
+    # Joined and grouped by the same column, so that texts move once.
+    return listed.select("text", digest).join(classes, "digest").groupBy("digest").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
 
 
-def _signs_by_class(sample: DataFrame, model) -> DataFrame:
-    """Per sign, the number of toxic and of other texts in the sample that have it."""
+def _signs_by_class(texts: DataFrame, model) -> DataFrame:
+    """Per sign, the number of toxic and of other texts that have it."""
+
+    def counted(found: tuple[Counter, Counter]) -> pa.RecordBatch:
+        signs = sorted(found[0].keys() | found[1].keys())
+        good, bad = (pa.array([counts[s] for s in signs], pa.int64()) for counts in found)
+        return pa.RecordBatch.from_arrays([pa.array(signs, pa.string()), good, bad], ["sign", "good", "bad"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = model.value
@@ -201,11 +211,12 @@ def _signs_by_class(sample: DataFrame, model) -> DataFrame:
                         known[word] = [s for restored in restored_words(word, letters) for s in word_signs(restored)]
                     signs.update(known[word])
                 found[bool(toxic)].update(signs)
-        signs = sorted(found[0].keys() | found[1].keys())
-        good, bad = (pa.array([counts[s] for s in signs], pa.int64()) for counts in found)
-        yield pa.RecordBatch.from_arrays([pa.array(signs, pa.string()), good, bad], ["sign", "good", "bad"])
+            if len(found[0]) + len(found[1]) > MAX_SIGNS_HELD:
+                yield counted(found)
+                known, found = {}, (Counter(), Counter())
+        yield counted(found)
 
-    counts = sample.select("text", "toxic").mapInArrow(count, "sign string, good long, bad long")
+    counts = texts.select("text", "toxic").mapInArrow(count, "sign string, good long, bad long")
     return counts.groupBy("sign").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
 
 
@@ -247,13 +258,16 @@ def _evidence(rows: DataFrame, letters, lexicon, keep: list[str]) -> DataFrame:
     return rows.mapInArrow(score, ", ".join([*(f"{c} {kinds[c]}" for c in keep), "evidence double"]))
 
 
-def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a ridge-penalised logistic curve over log(1 + evidence), by Newton's method."""
-    x = np.stack([np.log1p(evidence), np.ones(len(evidence))], 1)
+def _curve(evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a ridge-penalised logistic curve over log(1 + evidence), by Newton's method.
+
+    ``texts`` is the number of texts that have the same logarithm and label.
+    """
+    x = np.stack([evidence, np.ones(len(evidence))], 1)
     weights, penalty = np.zeros(2), np.diag([0.1, 1e-3])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (toxic - p) - penalty @ weights)
+        step = np.linalg.solve((x * (texts * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (texts * (toxic - p)) - penalty @ weights)
         weights += np.clip(step, -4, 4)
     return float(weights[0]), float(weights[1])
 
@@ -264,32 +278,31 @@ def score_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
     """Id, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) of every whole text.
 
-    ``labels`` holds the rows to learn from (id and 0 or 1; null labels are ignored). The lexicon is fitted on
-    about ``max_labelled`` of them at most; the character model is counted over all documents. Null and empty
+    ``labels`` holds the rows to learn from (id and 0 or 1; null labels are ignored). The lexicon and
+    the curve are fitted on all of them, the character model is counted over all documents. Null and empty
     texts get the score of a text without evidence. Without labels of both classes every score is 0.
     """
     use_small_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     context = documents.sparkSession.sparkContext
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
-    sample = _sample(rows, known, max_labelled).persist()
-    n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    learned = store(_labelled_texts(rows, known), "labelled-texts")
+    n = {r["toxic"]: r["count"] for r in learned.groupBy("toxic").count().collect()}
     if not n.get(0) or not n.get(1):
-        sample.unpersist()
         return rows.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    letters = context.broadcast(LetterModel(letter_counts(documents, text_column), word_counts(sample)))
-    lexicon = context.broadcast(_lexicon(_signs_by_class(sample, letters), n[1], n[0]))
-    fitted = _evidence(sample, letters, lexicon, ["toxic"]).toPandas()
-    sample.unpersist()
-    slope, intercept = _curve(fitted["evidence"].to_numpy(), fitted["toxic"].to_numpy())
+    letters = context.broadcast(LetterModel(letter_counts(documents, text_column), word_counts(learned)))
+    lexicon = context.broadcast(_lexicon(_signs_by_class(learned, letters), n[1], n[0]))
+    weighed = store(_evidence(rows.withColumn("digest", F.xxhash64("text")), letters, lexicon, ["id", "digest"]), "toxic-evidence")
+    # Grouped by rounded amounts, so that few rows stand for any number of texts.
+    amount = F.log1p("evidence")
+    labelled = weighed.select("digest", "evidence").dropDuplicates(["digest"]).join(learned.select("digest", "toxic"), "digest")
+    fitted = labelled.groupBy(F.round(amount, 3).alias("bin"), "toxic").agg(F.avg(amount).alias("amount"), F.count("*").alias("texts")).orderBy("bin", "toxic").toPandas()
+    slope, intercept = _curve(*(fitted[c].to_numpy(float) for c in ("amount", "toxic", "texts")))
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.log1p("evidence") + intercept)))
-    return _evidence(rows, letters, lexicon, ["id"]).select(
-        F.col("id").alias(id_column), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
-    )
+    return weighed.select(F.col("id").alias(id_column), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

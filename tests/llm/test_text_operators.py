@@ -177,6 +177,16 @@ def test_insults_written_letter_by_letter_beside_other_words(spark):
     assert [scores[900 + i] for i in range(6)] == [1, 1, 1, 1, 1, 0]
 
 
+def test_every_label_is_learned_from(spark):
+    # Made-up texts: one in a thousand toxic ones holds a second invented insult, too few to be noticed in a part of them.
+    ids = spark.range(40_000).withColumn("toxic", (F.col("id") % 2).cast("int"))
+    word = F.when(F.col("toxic") == 0, "neighbour").when(F.col("id") % 2000 == 1, "snorkler").otherwise("grumbler")
+    rows = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("you "), word, F.lit(" "), F.col("id").cast("string")).alias("text"), "toxic")
+    asked = spark.createDataFrame([(-1, "you snorkler"), (-2, "you neighbour")], "doc_id long, text string")
+    scored = score_toxicity(rows.select("doc_id", "text").union(asked), rows.select("doc_id", "toxic"))
+    assert {r["doc_id"]: r["predicted"] for r in scored.where("doc_id < 0").collect()} == {-1: 1, -2: 0}
+
+
 def test_long_words_take_seconds(spark):
     rng = random.Random(1)
     letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
