@@ -47,7 +47,9 @@ def recovery_after_default(spark: SparkSession, data_dir: str, last_day: dt.date
     same = F.col("Country").eqNullSafe(F.col("country_")) & (F.col("DefaultYear") == F.col("year_")) & (F.col("Age") == F.col("age_"))
     so_far = Window.partitionBy("Country", "DefaultYear").orderBy("Age")
     curve = ages.join(received, same, "left").withColumn("Recovered", F.sum(F.coalesce("recovered", F.lit(0.0))).over(so_far))
-    return curve.select("Country", "DefaultYear", "Age", "Loans", "Debt", "Recovered", F.try_divide("Recovered", "Debt").alias("RecoveredShare"))
+    # The last digits of a sum depend on the order of its rows; without them the share is equal in every run.
+    share = F.try_divide(F.round("Recovered", 6), F.round("Debt", 6))
+    return curve.select("Country", "DefaultYear", "Age", "Loans", "Debt", "Recovered", share.alias("RecoveredShare"))
 
 
 def repayment_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ ages AS (
   SELECT *, unnest(range(0, (2021 - DefaultYear) * 12 + 1))::INT AS Age FROM groups
 )
 SELECT a.Country, a.DefaultYear, a.Age, any_value(Loans) AS Loans, any_value(Debt) AS Debt, coalesce(sum(paid), 0) AS Recovered,
-       CASE WHEN any_value(Debt) > 0 THEN coalesce(sum(paid), 0) / any_value(Debt) END AS RecoveredShare
+       CASE WHEN round(any_value(Debt), 6) > 0 THEN round(coalesce(sum(paid), 0), 6) / round(any_value(Debt), 6) END AS RecoveredShare
 FROM ages a LEFT JOIN recoveries r
   ON a.Country IS NOT DISTINCT FROM r.Country AND a.DefaultYear = r.DefaultYear AND r.age <= a.Age
 GROUP BY a.Country, a.DefaultYear, a.Age
