@@ -19,7 +19,7 @@ from featurelake.llm.near_duplicates import group_near_duplicates
 from featurelake.llm.quality_rules import judge_documents
 from featurelake.llm.repeated_passages import remove_repeated_passages
 from featurelake.llm.sequence_packing import TOKENIZER_FILE, pack_documents
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from featurelake.llm.benchmark_search import WORD_BYTES
 from featurelake.llm.byte_words import LOWER, split_words, text_blocks, use_small_batches
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 BEST = 50
 BLOCK_QUERY_BYTES = 2 << 20

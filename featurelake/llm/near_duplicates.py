@@ -24,8 +24,7 @@ from pyspark.sql.window import Window
 from featurelake.llm.byte_words import LOWER, mix, split_words, text_blocks, use_small_batches, window_hashes
 from featurelake.llm.components import connected_components
 from featurelake.llm.listed_ids import listed_texts
-from featurelake.llm.stored import store
-from featurelake.session import cut_lineage
+from featurelake.session import cut_lineage, store
 
 SHINGLE_WORDS = 5
 PERCENT = 75

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 BLOCK_TURNS = 8
 _TURNS_OF_A_PART = 1024

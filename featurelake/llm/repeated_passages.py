@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.byte_words import mix, text_blocks, use_small_batches
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 PASSAGE_BYTES = 200
 GRAM_BYTES = 16

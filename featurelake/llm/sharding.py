@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 SHARDS = 24
 SIZE_OF_HEADER = 8

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from featurelake.llm.byte_words import LOWER, TABLE_BLOCK_BYTES, WordTable, Words, split_words, text_blocks, use_small_batches
 from featurelake.llm.listed_ids import listed_texts
-from featurelake.llm.stored import store
+from featurelake.session import store
 
 MAX_SIGNS_HELD = 500_000  # a task passes its counts on beyond that
 MAX_LEXICON = 4_096
