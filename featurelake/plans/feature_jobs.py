@@ -200,8 +200,9 @@ def widen(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest sums of 2022-01-31 written over the 2021-12-31 latest table."""
     store = new_store(spark, "null-overwrite")
-    run_features(store, spark, data_dir, RUN_DATE)
-    store.write(FT.LOANS, FT.interest_windows(_joined(spark, data_dir), LATER_RUN_DATE))
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
+    store.write(FT.LOANS, FT.interest_windows(inputs[0], LATER_RUN_DATE))
     return store.latest(FT.LOANS).select(
         "LoanId", "run_date", *[f"interest_repayment_sum_{w}" for w in FT.WINDOWS]
     )
