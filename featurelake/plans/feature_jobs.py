@@ -192,8 +192,9 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest table widened by the repayment-count group of the same run date."""
     store = new_store(spark, "widen")
-    run_features(store, spark, data_dir, RUN_DATE)
-    store.write(FT.LOANS, FT.repayment_counts(_joined(spark, data_dir), RUN_DATE))
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
+    store.write(FT.LOANS, FT.repayment_counts(inputs[0], RUN_DATE))
     return _ordered(store.latest(FT.LOANS))
 
 
