@@ -20,10 +20,14 @@ WIDEST_SHIFT = 60.0
 STEPS = 32
 
 
-def loan_rows(spark: SparkSession, data_dir: str, past_year: int = PAST_YEAR) -> DataFrame:
-    """Every typed loan with its rating, its balance if it is open, its label if it was issued in ``past_year``, and the model's features."""
+def loan_rows(spark: SparkSession, data_dir: str, past_year: int = PAST_YEAR, joined: DataFrame | None = None) -> DataFrame:
+    """Every typed loan with its rating, its balance if it is open, its label if it was issued in ``past_year``, and the model's features.
+
+    Labels come from the ``joined`` repayments if they are at hand.
+    """
     loans = jobs.typed_loans(spark, data_dir, [*FT.STATIC_LOAN_COLUMNS, "LoanDate", "Rating", "Status", "DefaultDate", "PrincipalBalance"])
-    labels = FT.labels(jobs.joined_rows(spark, data_dir, jobs.LABEL_LOAN_COLUMNS)).withColumnRenamed("LoanID", "LoanId")
+    joined = jobs.joined_rows(spark, data_dir, jobs.LABEL_LOAN_COLUMNS) if joined is None else joined
+    labels = FT.labels(joined).withColumnRenamed("LoanID", "LoanId")
     is_open = ~F.col("Status").eqNullSafe("Repaid") & F.col("DefaultDate").isNull() & (F.col("PrincipalBalance") > 0)
     labelled = loans.join(labels, "LoanId", "left").withColumns({
         "open_balance": F.when(is_open, F.col("PrincipalBalance")),
@@ -82,9 +86,10 @@ def loss_by_rating(scored: DataFrame) -> DataFrame:
 def expected_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss to expect per rating, by the model that the last comparison of stored models left in production."""
     store = feature_jobs.new_store(spark, "expected-loss")
-    model_jobs.compare_staged_models(store, spark, data_dir)
+    inputs = feature_jobs.prepared_inputs(spark, data_dir)
+    model_jobs.compare_staged_models(store, spark, data_dir, inputs)
     production = model_jobs.production_model(store)
     if production is None:
         raise LookupError("no model is in production")
-    scored = models.score(production, loan_rows(spark, data_dir), keep=["Rating", "open_balance", "past_label"])
+    scored = models.score(production, loan_rows(spark, data_dir, joined=inputs[0]), keep=["Rating", "open_balance", "past_label"])
     return loss_by_rating(cut_lineage(scored.drop("prediction")))

@@ -254,10 +254,12 @@ def promote_better(store: FeatureStore, unseen: DataFrame) -> DataFrame:
     return result.drop("name")
 
 
-def compare_staged_models(store: FeatureStore, spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_staged_models(
+    store: FeatureStore, spark: SparkSession, data_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Store a production model of loans issued before 2018 and a staged one of loans issued before
     2019, compare both on loans issued in 2020 and make the winner the production model."""
-    FJ.run_features(store, spark, data_dir, FJ.RUN_DATE)
+    FJ.run_features(store, spark, data_dir, FJ.RUN_DATE, inputs)
     issued = jobs.typed_loans(spark, data_dir, ["LoanId", "LoanDate"]).withColumnRenamed("LoanId", "LoanID")
     rows = labelled_features(store.latest(FT.LOANS), NUMERIC_FEATURES).join(issued, "LoanID")
     # A forest draws its samples by partition and place, so both are fixed for equal models in every run.
