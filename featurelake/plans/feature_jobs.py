@@ -184,8 +184,9 @@ TRAINING_FEATURES = [
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled loans with 14 latest features as doubles, nulls as 0, id dropped."""
     store = new_store(spark, "training-set")
-    run_features(store, spark, data_dir, RUN_DATE)
-    spine = FT.labels(_joined(spark, data_dir))
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
+    spine = FT.labels(inputs[0])
     return FT.training_set(spine, store.latest(FT.LOANS), TRAINING_FEATURES)
 
 
