@@ -155,8 +155,10 @@ def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lookup(spine, FT.LOANS, names)
 
 
-def anchored_run(store: FeatureStore, spark: SparkSession, data_dir: str) -> None:
-    store.write(FT.LOANS_DYNAMIC, anchored_counts(spark, data_dir))
+def anchored_run(store: FeatureStore, spark: SparkSession, data_dir: str, joined: DataFrame | None = None) -> None:
+    """Store the anchored counts, from the ``joined`` repayments if they are at hand."""
+    counts = anchored_counts(spark, data_dir) if joined is None else FT.anchored_repayment_counts(joined, ANCHOR_AS_OF)
+    store.write(FT.LOANS_DYNAMIC, counts)
 
 
 def dynamic_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +171,9 @@ def dynamic_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored loan feature with its category, type and description."""
     store = new_store(spark, "catalog")
-    run_features(store, spark, data_dir, RUN_DATE)
-    anchored_run(store, spark, data_dir)
+    inputs = prepared_inputs(spark, data_dir)
+    run_features(store, spark, data_dir, RUN_DATE, inputs)
+    anchored_run(store, spark, data_dir, inputs[0])
     return store.catalog([FT.LOANS, FT.LOANS_DYNAMIC])
 
 
