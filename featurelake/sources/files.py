@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 # Quotes inside a value are doubled, and a quoted value may hold line breaks.
 STANDARD_CSV = {"header": True, "escape": '"', "multiLine": True}
+# A file whose values may hold line breaks is read by one task, so large tables are written as several files.
+CSV_FILE_RECORDS = 1_000_000
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 
 
@@ -64,7 +66,7 @@ def write_files(
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
     """CSV with a header row; outer spaces stay, and quotes are doubled."""
     kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    write_files(df, path, "csv", mode, header=True, escape='"', **kept)
+    write_files(df, path, "csv", mode, header=True, escape='"', maxRecordsPerFile=CSV_FILE_RECORDS, **kept)
 
 
 def write_json(df: DataFrame, path: str, mode: str) -> None:

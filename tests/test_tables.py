@@ -237,3 +237,10 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     assert sorted(os.listdir(month_one)) == before
     got = sorted((r["id"], r["v"], r["month"]) for r in lake.read("silver.p").collect())
     assert got == [(1, "a", 1), (2, "B", 2), (3, "c", 2), (4, "d", 3)]
+
+
+def test_large_csv_tables_are_several_files(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    files.write_csv(spark.range(0, 2_500_000, 1, 1), path, "overwrite")
+    assert len(list((tmp_path / "numbers").glob("*.csv"))) == 3
+    assert files.read_csv_schema(spark, path, T.StructType([T.StructField("id", T.LongType())])).count() == 2_500_000
