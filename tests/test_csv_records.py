@@ -77,3 +77,10 @@ def test_zipped_members_without_blank_lines(spark, tmp_path):
         archive.writestr("notes.txt", "id\n9\n")
     found = sorted(map(tuple, files.read_zipped_csv(spark, str(tmp_path), SCHEMA).collect()))
     assert found == [(1, "a\nb", 0.5, True), (2, None, None, None), (3, None, None, None)]
+
+
+def test_lines_are_stored_compressed(spark, tmp_path):
+    path = tmp_path / "loans.csv"
+    path.write_text("name\nfirst\nsecond\n")
+    rows = read_csv_records(spark, str(path), parse_columns("name string"))
+    assert rows.inputFiles() and all(f.endswith(".zstd.parquet") for f in rows.inputFiles())
