@@ -255,6 +255,8 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
 
     def _save(self, df: DataFrame, path: str, mode: str, contract: TableContract | None, **options) -> None:
+        if self.fmt == "parquet":
+            options["compression"] = "zstd"
         writer = df.write.format(self.fmt).mode(mode).options(**options)
         if contract and contract.partition_by:
             writer = writer.partitionBy(*contract.partition_by)

@@ -244,3 +244,9 @@ def test_large_csv_tables_are_several_files(spark, tmp_path):
     files.write_csv(spark.range(0, 2_500_000, 1, 1), path, "overwrite")
     assert len(list((tmp_path / "numbers").glob("*.csv"))) == 3
     assert files.read_csv_schema(spark, path, T.StructType([T.StructField("id", T.LongType())])).count() == 2_500_000
+
+
+def test_tables_are_stored_with_zstd(spark):
+    lake = Lake(spark, fresh())
+    lake.overwrite(spark.createDataFrame([(1, "a")], SCHEMA), "silver.t", CONTRACT)
+    assert all(".zstd." in name for name in lake.read("silver.t").inputFiles())
