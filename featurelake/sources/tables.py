@@ -116,35 +116,29 @@ def check_schema(df: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def check_rows(df: DataFrame, contract: TableContract) -> None:
-    """Check nulls in non-null fields and null or duplicate keys in one job.
+    """Check nulls in non-null fields and null or duplicate keys.
 
-    Rows are counted per key (Spark combines the counts map-side, so a hot key
-    costs little), then the per-key counts are reduced to a handful of numbers.
+    Nulls are counted first, which moves no rows. Only a batch without them is counted per key
+    (Spark combines the counts map-side, so a hot key costs little).
     """
     non_null = [f.name for f in contract.schema.fields if not f.nullable]
     key = list(contract.primary_key)
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{i}") for i, name in enumerate(non_null)]
-    if key:
-        per_key = df.groupBy(*key).agg(F.count("*").alias("__n"), *nulls)
-        any_null = F.lit(False)
-        for name in key:
-            any_null = any_null | F.col(name).isNull()
-        row = per_key.agg(
-            *[F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(non_null))],
-            F.sum(F.when(any_null, F.col("__n"))).alias("null_key"),
-            F.max("__n").alias("max_per_key"),
-        ).first()
-    elif nulls:
-        row = df.agg(*nulls).first()
-    else:
+    if not key and not non_null:
         return
+    any_null = F.lit(False)
+    for name in key:
+        any_null = any_null | F.col(name).isNull()
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{i}") for i, name in enumerate(non_null)]
+    row = df.agg(*nulls, F.count_if(any_null).alias("null_key")).first()
     for i, name in enumerate(non_null):
         if row[f"null_{i}"]:
             raise ContractViolation("null_value", f"{row[f'null_{i}']} nulls in non-null {name}")
-    if key and row["null_key"]:
+    if row["null_key"]:
         raise ContractViolation("null_key", f"{row['null_key']} rows with a null key {key}")
-    if key and row["max_per_key"] and row["max_per_key"] > 1:
-        raise ContractViolation("duplicate_key", f"key {key} repeats up to {row['max_per_key']} times")
+    if key:
+        most = df.groupBy(*key).count().agg(F.max("count")).first()[0]
+        if most and most > 1:
+            raise ContractViolation("duplicate_key", f"key {key} repeats up to {most} times")
 
 
 def validate(df: DataFrame, contract: TableContract) -> DataFrame:

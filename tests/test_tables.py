@@ -14,7 +14,7 @@ from featurelake.plans.etl import read_typed_repayments
 from featurelake.plans.schemas import RAW_REPAYMENT_SCHEMA
 from featurelake.sources import files
 from featurelake.sources.feature_store import Entity, FeatureStore, describe
-from featurelake.sources.tables import ContractViolation, Lake, TableContract
+from featurelake.sources.tables import ContractViolation, Lake, TableContract, check_rows
 from featurelake.streaming import exports
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
@@ -250,3 +250,16 @@ def test_tables_are_stored_with_zstd(spark):
     lake = Lake(spark, fresh())
     lake.overwrite(spark.createDataFrame([(1, "a")], SCHEMA), "silver.t", CONTRACT)
     assert all(".zstd." in name for name in lake.read("silver.t").inputFiles())
+
+
+def test_null_key_is_found_without_counting_rows_per_key(spark):
+    batch = spark.range(1000).selectExpr("nullif(id, 7) AS id", "'a' AS value")
+    contract = TableContract(batch.schema, primary_key=("id",))
+    spark.sparkContext.setJobGroup("null-key", "null key")
+    try:
+        with pytest.raises(ContractViolation, match="null_key"):
+            check_rows(batch, contract)
+        # One job for the partial counts and one for their sum; counting per key takes a third.
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("null-key")) <= 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
