@@ -87,7 +87,7 @@ def build_joined(lake: Lake) -> None:
 
 def store_joined(lake: Lake, rows: DataFrame) -> None:
     """Replace the stored joined table."""
-    lake.overwrite(L.with_payment_month(rows), JOINED, STORED_JOINED_CONTRACT)
+    lake.overwrite_unshuffled(L.with_payment_month(rows), JOINED, STORED_JOINED_CONTRACT)
 
 
 def read_joined(lake: Lake) -> DataFrame:

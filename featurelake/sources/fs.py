@@ -30,6 +30,13 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder this library created earlier in the same run; nothing may exist at ``new_path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.rename(hpath, _fs_and_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -290,6 +291,36 @@ class Lake:
         finally:
             checked.unpersist()
 
+    def overwrite_unshuffled(self, df: DataFrame, name: str, contract: TableContract) -> None:
+        """``overwrite`` for wide rows, which are costly to move: each task writes its own rows to all partitions.
+
+        A partition so gets a file per task. The written rows are checked before they become the table, which
+        saves keeping them for the checks.
+        """
+        rows, path = check_schema(df, contract), self.path(name)
+        stored = self.exists(name)
+        # A table's staged copy can be published after a stop; the first rows of a new table must pass the checks before.
+        staged = path + (STAGED_SUFFIX if stored else f"__new_{uuid.uuid4().hex[:12]}")
+        self._save(rows, staged, "overwrite", contract)
+        written = self.spark.read.format(self.fmt).schema(rows.schema).load(staged)
+        try:
+            check_rows(written, contract)
+            self._check_existing(name, contract)
+        except ContractViolation:
+            fs.delete(self.spark, staged)
+            raise
+        if stored:
+            record = _record(contract, rows.schema) | {"partitions_only": False}
+            fs.write_text(self.spark, f"{staged}/{CONTRACT_FILE}", json.dumps(record))
+            self._publish(name, contract, record)
+        elif fs.exists(self.spark, path):  # left by a write that failed
+            self._write(written, name, "overwrite", contract)
+        else:
+            self._ensure_database(name)
+            fs.rename(self.spark, staged, path)
+            self._register(name, contract, rows.schema)
+        fs.delete(self.spark, staged)
+
     def recreate(self, df: DataFrame, name: str, contract: TableContract) -> None:
         """Replace the definition as well as the rows; the old definition is not checked."""
         self._recover(name)

@@ -263,3 +263,22 @@ def test_null_key_is_found_without_counting_rows_per_key(spark):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("null-key")) <= 2
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_unshuffled_overwrite_checks_rows_before_they_become_the_table(spark):
+    lake = Lake(spark, fresh())
+    schema = T.StructType([*SCHEMA.fields, T.StructField("p", T.IntegerType())])
+    contract = TableContract(schema, primary_key=("id",), partition_by=("p",), partitions_follow_key=True)
+    batch = lambda *values: spark.createDataFrame(values, schema)
+    for bad in [batch((1, "a", 1), (1, "b", 2)), batch((None, "a", 1))]:
+        with pytest.raises(ContractViolation):
+            lake.overwrite_unshuffled(bad, "silver.t", contract)
+        assert not lake.exists("silver.t")
+    lake.overwrite_unshuffled(batch((1, "a", 1), (2, "b", 2)), "silver.t", contract)
+    with pytest.raises(ContractViolation):
+        lake.overwrite_unshuffled(batch((3, "c", 1), (3, "d", 1)), "silver.t", contract)
+    assert rows(lake, "silver.t") == [(1, "a", 1), (2, "b", 2)]
+    lake.overwrite_unshuffled(batch((2, "x", 2), (4, "y", 3)), "silver.t", contract)
+    assert rows(lake, "silver.t") == [(2, "x", 2), (4, "y", 3)]
+    lake.upsert(batch((4, "z", 3)), "silver.t", contract)
+    assert rows(lake, "silver.t") == [(2, "x", 2), (4, "z", 3)]
